@@ -126,3 +126,19 @@ def check_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 27 data checks of the full-build marts."""
     return checks.quality_suite(spark, _full_marts(spark, data_dir).as_dict())
+
+
+# The documented ad-hoc query: top categories of the aggregate by average attack.
+CATALOG_EXAMPLE = (
+    "SELECT category_name, total_items, avg_attack FROM agg_category_stats "
+    "ORDER BY avg_attack DESC NULLS LAST, category_name LIMIT 5"
+)
+
+
+def catalog_sql(spark: SparkSession, data_dir: str, query: str = CATALOG_EXAMPLE) -> DataFrame:
+    """Register raw, staging and mart tables as views and run ``query`` over them."""
+    from starlake.plans.catalog import register
+
+    ledgers = {e: read_input_ledger(spark, data_dir, e) for e in ("item", "category", "trait")}
+    register(spark, ledgers)
+    return spark.sql(query)

@@ -30,13 +30,19 @@ TRAIT_DOC_SCHEMA = "name string, is_main_series string"
 
 def latest_versions(ledger: DataFrame) -> DataFrame:
     """Newest row of each id of a raw ledger, the four envelope columns unchanged."""
-    return latest_per_key(ledger.select("id", *VERSION_ORDER), ["id"], VERSION_ORDER)
+    latest = latest_per_key(ledger.select("id", *VERSION_ORDER), ["id"], VERSION_ORDER)
+    return latest.select("id", "raw_payload", "source_file", "loaded_at")
 
 
-def parse_item(versions: DataFrame) -> DataFrame:
-    """Type item ledger rows into the staging shape (one output row per input row)."""
+def parse_item(versions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type item ledger rows into the staging shape (one output row per input row).
+
+    Columns named in ``keep`` are passed through after the staging columns.
+    """
     doc = F.from_json("raw_payload", ITEM_DOC_SCHEMA)
-    parsed = versions.select(F.col("id").alias("item_id"), doc.alias("d"), F.col("loaded_at").alias("ingested_at"))
+    parsed = versions.select(
+        F.col("id").alias("item_id"), doc.alias("d"), F.col("loaded_at").alias("ingested_at"), *keep
+    )
     stats = F.transform(
         "d.stats",
         lambda s: F.struct(s["stat"]["name"].alias("stat_name"), lax_int(s["base_stat"]).alias("base_stat")),
@@ -63,6 +69,7 @@ def parse_item(versions: DataFrame) -> DataFrame:
         types.alias("types"),
         traits.alias("traits"),
         "ingested_at",
+        *keep,
     )
 
 
