@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ def high_water_mark(target: DataFrame, ts_col: str) -> dt.datetime:
     return value if value is not None else EMPTY_MARK
 
 
+def high_water_marks(tables: dict[str, DataFrame], ts_col: str) -> dict[str, dt.datetime]:
+    """``high_water_mark`` of several tables in one job: a union of one-row aggregates."""
+    frames = [df.agg(F.max(ts_col).alias("m")).select(F.lit(name).alias("t"), "m") for name, df in tables.items()]
+    rows = reduce(DataFrame.unionByName, frames).collect()
+    return {r["t"]: (r["m"] if r["m"] is not None else EMPTY_MARK) for r in rows}
+
+
 def after_mark(source: DataFrame, ts_col: str, mark: dt.datetime) -> DataFrame:
     """Rows strictly newer than ``mark``; a row stamped at or before it is skipped for good."""
     return source.where(F.col(ts_col) > F.lit(mark))

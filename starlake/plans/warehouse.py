@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlake.operators.incremental import high_water_mark, replace_children, upsert
+from starlake.operators.incremental import high_water_marks, replace_children, upsert
 from starlake.plans import checks, marts, staging
 from starlake.plans.loading import delta_rows
 from starlake.sources.tables import ENTITIES, read_ledger
@@ -140,13 +140,21 @@ class Warehouse:
         replace = set(replace_children_of)
         written = {}
         item_marts = [n for n in ITEM_MARTS if n in only]
+        lookups = [n for n in LOOKUP_MARTS if n in only]
+        # One job finds every mart's mark and every ledger's newest load; a ledger with nothing
+        # newer than a mark gives that mart an empty batch, which is skipped without a write.
+        probes = {name: self.mart(name).select("ingested_at") for name in item_marts + lookups}
+        sources = {"item"} if item_marts else set()
+        sources |= {LOOKUP_MARTS[n][0] for n in lookups}
+        probes.update({f"ledger:{e}": ledgers[e].select(F.col("loaded_at").alias("ingested_at")) for e in sources})
+        marks = high_water_marks(probes, "ingested_at")
+
         by_mark: dict[dt.datetime, list[str]] = {}
         for name in item_marts:
-            by_mark.setdefault(high_water_mark(self.mart(name), "ingested_at"), []).append(name)
+            if marks["ledger:item"] > marks[name]:
+                by_mark.setdefault(marks[name], []).append(name)
         for mark, names in by_mark.items():
             delta = ledgers["item"].where(F.col("loaded_at") > F.lit(mark))
-            if delta.isEmpty():
-                continue
             batch = staging.stg_item(delta).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 for name in names:
@@ -161,14 +169,12 @@ class Warehouse:
                     written[name] = 1
             finally:
                 batch.unpersist()
-        for name, (entity, stage, model, keys) in LOOKUP_MARTS.items():
-            if name not in only:
-                continue
-            current = self.mart(name)
-            delta = ledgers[entity].where(F.col("loaded_at") > F.lit(high_water_mark(current, "ingested_at")))
-            if delta.isEmpty():
+        for name in lookups:
+            entity, stage, model, keys = LOOKUP_MARTS[name]
+            if marks[f"ledger:{entity}"] <= marks[name]:
                 continue
-            self.store.write(name, upsert(current, model(stage(delta)), keys))
+            delta = ledgers[entity].where(F.col("loaded_at") > F.lit(marks[name]))
+            self.store.write(name, upsert(self.mart(name), model(stage(delta)), keys))
             written[name] = 1
         if AGGREGATE in only and written:
             self.rebuild_aggregate()
