@@ -24,6 +24,8 @@ from starlake.llm.words import blocks, mixed, shingles
 TREES, DEPTH = 14, 6
 #: Texts under one prefix from which on its sub-tries are sorted apart.
 CROWD = 5_000
+#: Ids up to this number, 16 MB, are sent to all executors; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 #: Neighbours in sorted order that a text is compared with.
 NEIGHBOURS = 3
 
@@ -106,7 +108,9 @@ def verified(pairs: DataFrame, docs: DataFrame, threshold: float, id_col: str, t
 
         return pd.Series([share(x, y) for x, y in zip(a, b)], dtype=float)
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)  # else the join shuffles all texts to keep the few that have a pair
     sets = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).join(ids, "id", "left_semi")
     sets = saved(sets.select("id", whole_set("text").alias("set")), "shingle-sets")
     sides = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
