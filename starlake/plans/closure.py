@@ -46,20 +46,20 @@ def edges(ledgers: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames).where(F.col("dst_id").isNotNull()).distinct()
 
 
-def reachable(starts: DataFrame, graph: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def reachable(starts: DataFrame, graph: DataFrame) -> DataFrame:
     """Nodes reachable from ``starts (entity, id)`` with their fewest-edge ``depth``."""
     visited = starts.select("entity", "id").distinct().withColumn("depth", F.lit(0)).checkpoint()
-    frontier = visited
-    for depth in range(1, max_rounds + 1):
+    frontier, depth = visited, 0
+    while True:
+        depth += 1
         step = frontier.join(graph, ["entity", "id"], "inner").select(
             F.col("dst_entity").alias("entity"), F.col("dst_id").alias("id")
         )
         new = step.distinct().join(visited, ["entity", "id"], "left_anti").withColumn("depth", F.lit(depth)).checkpoint()
         if new.isEmpty():
-            break
-        visited = visited.unionByName(new).checkpoint()
+            return visited
+        visited = visited.unionByName(new)
         frontier = new
-    return visited
 
 
 def link_closure(listed_ids: DataFrame, ledgers: dict[str, DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlake.functions import utc_date
@@ -23,6 +23,12 @@ _EDGE_SPACE = r"^\s+|\s+$"
 _DIGITS = r"^[0-9]+$"
 
 
+
+def path_text(url: Column) -> Column:
+    """A file path as Spark reports it, with its escapes resolved; a plus sign is itself."""
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+
+
 def _partition_value(path: str | F.Column, key: str) -> F.Column:
     col = F.col(path) if isinstance(path, str) else path
     value = F.regexp_extract(col, rf"(?:^|/){key}=([^/]*)", 1)
@@ -130,7 +136,7 @@ def read_lake_files(spark: SparkSession, root: str, paths: Iterable[str] | None
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
     # File paths come back as URIs; keep the part below the lake root, decoded.
-    relative = F.url_decode(F.substring_index(F.col("path"), root.split(":", 1)[-1].rstrip("/") + "/", -1))
+    relative = path_text(F.substring_index(F.col("path"), root.split(":", 1)[-1].rstrip("/") + "/", -1))
     lines = files.select(relative.alias("source_file"), F.posexplode(F.split("value", "\n")).alias("pos", "line"))
     return lines.select("source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 

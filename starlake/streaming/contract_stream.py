@@ -43,15 +43,16 @@ class ContractSplitSink:
         if store.exists("results"):
             previous = store.read("results")
             merged = upsert(previous, verdicts, ["url"])
-            landed_before = previous.where("valid").select("url")
         else:
             merged = verdicts
-            landed_before = None
         results = store.write("results", merged)
         fresh = results.join(touched, "url", "left_semi").where("valid")
-        if landed_before is not None:
-            fresh = fresh.join(landed_before, "url", "left_anti")
+        # What has landed is recorded after it has; a batch replayed after a crash lands the rest.
+        landed_path = f"{self.root}/landed"
+        if fs.exists(spark, landed_path):
+            fresh = fresh.join(spark.read.parquet(landed_path).distinct(), "url", "left_anti")
         write_lake(spark, fresh.select("entity", "payload"), self.lake_root, self.run_time, ENTITIES)
+        fresh.select("url").write.mode("append").parquet(landed_path)
 
     def results(self, spark) -> DataFrame:
         store = TableStore(spark, f"{self.root}/tables")
@@ -61,7 +62,3 @@ class ContractSplitSink:
 
     def quarantine(self, spark) -> DataFrame:
         return self.results(spark).where("not valid").select("url", "payload", "violations")
-
-
-def log_exists(spark, sink: ContractSplitSink) -> bool:
-    return fs.exists(spark, sink.log_path)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starlake.operators.dedup import latest_per_key
 from starlake.plans.store import TableStore
+from starlake.streaming.lake_stream import ANY_AGE
 
 
 class LatestVersionSink:
@@ -37,7 +38,7 @@ def parquet_table_stream(spark: SparkSession, path: str, schema, max_files_per_t
     """A Parquet table (a folder, or a single file) read as a stream of its files."""
     parent, _, leaf = path.rstrip("/").rpartition("/")
     target = f"{parent}/{{{leaf}}}"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(target)

@@ -114,3 +114,26 @@ def test_partition_count_does_not_change_latest(spark):
     a = latest_per_key(df.repartition(1), ["id"], ["loaded_at", "source_file", "raw_payload"]).collect()
     b = latest_per_key(df.repartition(13), ["id"], ["loaded_at", "source_file", "raw_payload"]).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_a_warehouse_starts_from_nothing_and_survives_a_half_written_table(spark, tmp_path):
+    import datetime as dt
+
+    from starlake.plans.warehouse import MART_NAMES, Warehouse
+
+    # Two invented documents in one lake file.
+    lines = spark.createDataFrame(
+        [
+            ("category/year=2024/month=06/day=21/a+b.jsonl", 1, '{"id": 1, "name": "red"}'),
+            ("category/year=2024/month=06/day=21/a+b.jsonl", 2, '{"id": 2, "name": "blue"}'),
+        ],
+        "source_file string, line_no int, line string",
+    )
+    wh = Warehouse(spark, str(tmp_path))
+    (tmp_path / "tables" / "dim_category" / "v=1").mkdir(parents=True)
+    wh.build(lines, dt.datetime(2024, 6, 22))
+    assert set(wh.marts()) == set(MART_NAMES)
+    assert wh.mart("dim_category").count() == 2
+    assert wh.load(lines, dt.datetime(2024, 6, 23)).count() == 0
+    wh.refresh(wh.ledgers())
+    assert wh.mart("dim_item").count() == 0
