@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # High-water mark of an empty target: everything in the source is newer.
-EMPTY_MARK = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
+EMPTY_MARK = dt.datetime(1900, 1, 1)
 
 
 def high_water_mark(target: DataFrame, ts_col: str) -> dt.datetime:
@@ -44,7 +44,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     shuffle join otherwise.
     """
     keys = list(keys)
-    batch_keys = batch.select(*keys).where(F.expr(" and ".join(f"`{k}` is not null" for k in keys)))
+    batch_keys = batch.select(*keys).where(F.expr(" and ".join(f"`{k}` is not null" for k in keys))).distinct()
     kept = target.join(batch_keys, on=keys, how="left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
@@ -55,5 +55,5 @@ def replace_children(target: DataFrame, batch: DataFrame, parents: DataFrame, pa
     ``parents`` lists the parent keys that have a new version, including parents whose new
     version has no children, so their old links are cleared too.
     """
-    kept = target.join(parents.select(parent_key).where(F.col(parent_key).isNotNull()), parent_key, "left_anti")
+    kept = target.join(parents.select(parent_key).where(F.col(parent_key).isNotNull()).distinct(), parent_key, "left_anti")
     return kept.unionByName(batch.select(*target.columns))

@@ -64,6 +64,7 @@ def orphan_values(tables: Mapping[str, DataFrame], tests: Sequence[tuple[str, st
             for i, (ct, cc, _pt, _pc) in enumerate(tests)
         ]
     ).where(F.col("value").isNotNull())
+    children = children.groupBy("test", "table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     parents = _union(
         [
             tables[pt].select(F.lit(i).alias("test"), F.col(pc).cast("string").alias("value"))
@@ -71,7 +72,7 @@ def orphan_values(tables: Mapping[str, DataFrame], tests: Sequence[tuple[str, st
         ]
     ).where(F.col("value").isNotNull()).distinct()
     orphans = children.join(parents, ["test", "value"], "left_anti")
-    return orphans.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return orphans.groupBy("table_name", "column_name", "value").agg(F.sum("n").alias("n"))
 
 
 def out_of_bounds(df: DataFrame, columns: Sequence[str], low: int, high: int) -> DataFrame:

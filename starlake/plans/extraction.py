@@ -34,7 +34,7 @@ def known_ids(ledgers: dict[str, DataFrame]) -> DataFrame:
 def new_item_urls(pages: DataFrame, item_ledger: DataFrame) -> DataFrame:
     """Listed item URLs whose id is not in the ledger, one per id (smallest URL text)."""
     listed = listing_urls(pages).where(F.col("item_id").isNotNull())
-    known = item_ledger.where(F.col("id").isNotNull()).select(F.col("id").alias("item_id"))
+    known = item_ledger.where(F.col("id").isNotNull()).select(F.col("id").alias("item_id")).distinct()
     new = listed.join(known, "item_id", "left_anti")
     return new.groupBy("item_id").agg(F.min("url").alias("url"))
 
@@ -85,8 +85,8 @@ def discover_dependencies(item_docs: DataFrame, ledgers: dict[str, DataFrame]) -
     links = item_links(item_docs)
     bad = links.where(F.col("id").isNull()).select("item_id", "entity", "url").distinct()
     known = known_ids({e: ledgers[e] for e in LOOKUP_ENTITIES})
-    wanted = links.where(F.col("id").isNotNull()).join(known, ["entity", "id"], "left_anti")
-    requests = wanted.groupBy("entity", "id").agg(F.min("url").alias("url"))
+    linked = links.where(F.col("id").isNotNull()).groupBy("entity", "id").agg(F.min("url").alias("url"))
+    requests = linked.join(known, ["entity", "id"], "left_anti")
     return requests, bad
 
 

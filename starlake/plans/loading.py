@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlake.sources.lake import file_summary, scan_lines
+from starlake.sources.lake import entity_of, file_summary, scan_lines
 
 
 def loaded_files(ledgers: dict[str, DataFrame]) -> DataFrame:
@@ -28,7 +28,9 @@ def loaded_files(ledgers: dict[str, DataFrame]) -> DataFrame:
 
 def unloaded_files(lines: DataFrame, ledgers: dict[str, DataFrame]) -> DataFrame:
     """Lake files not yet in their entity's ledger: ``(entity, source_file, n_lines, has_malformed)``."""
-    return file_summary(lines).join(loaded_files(ledgers), ["entity", "source_file"], "left_anti")
+    paths = lines.select(entity_of().alias("entity"), "source_file").distinct()
+    new = paths.join(loaded_files(ledgers), ["entity", "source_file"], "left_anti").select("source_file")
+    return file_summary(lines.join(new, "source_file", "left_semi"))
 
 
 def delta_rows(lines: DataFrame, ledgers: dict[str, DataFrame], loaded_at: dt.datetime) -> tuple[DataFrame, DataFrame]:

@@ -22,13 +22,13 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _folders(self, name: str) -> list[int]:
+        """Numbers of all version folders, half-written ones included."""
+        dirs = fs.list_dirs(self.spark, f"{self.root}/{name}")
+        return sorted(int(d[len(_PREFIX):]) for d in dirs if d.startswith(_PREFIX) and d[len(_PREFIX):].isdigit())
+
     def _versions(self, name: str) -> list[int]:
-        found = []
-        for d in fs.list_dirs(self.spark, f"{self.root}/{name}"):
-            if d.startswith(_PREFIX) and d[len(_PREFIX):].isdigit():
-                if fs.exists(self.spark, f"{self.root}/{name}/{d}/_SUCCESS"):
-                    found.append(int(d[len(_PREFIX):]))
-        return sorted(found)
+        return [n for n in self._folders(name) if fs.exists(self.spark, f"{self.root}/{name}/{_PREFIX}{n}/_SUCCESS")]
 
     def current_path(self, name: str) -> str | None:
         versions = self._versions(name)
@@ -45,8 +45,7 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Commit ``df`` as the next version of ``name`` and return the committed table."""
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
+        nxt = max(self._folders(name), default=0) + 1
         path = f"{self.root}/{name}/{_PREFIX}{nxt}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)

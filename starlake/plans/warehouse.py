@@ -133,12 +133,18 @@ class Warehouse:
     ) -> dict[str, int]:
         """Refresh the chosen marts incrementally; returns how many marts got a new version.
 
+        A mart that does not exist yet is built in full.
+
         ``replace_children_of`` names bridges refreshed by replacing all links of each item with
         a new version instead of merging on (item, name).
         """
         only = set(only)
         replace = set(replace_children_of)
-        written = {}
+        missing = [name for name in MART_NAMES if name in only and not self.store.exists(name)]
+        if missing:
+            self.full_build(ledgers, missing)
+            only -= set(missing)
+        written = dict.fromkeys(missing, 1)
         item_marts = [n for n in ITEM_MARTS if n in only]
         lookups = [n for n in LOOKUP_MARTS if n in only]
         # One job finds every mart's mark and every ledger's newest load; a ledger with nothing
@@ -147,7 +153,7 @@ class Warehouse:
         sources = {"item"} if item_marts else set()
         sources |= {LOOKUP_MARTS[n][0] for n in lookups}
         probes.update({f"ledger:{e}": ledgers[e].select(F.col("loaded_at").alias("ingested_at")) for e in sources})
-        marks = high_water_marks(probes, "ingested_at")
+        marks = high_water_marks(probes, "ingested_at") if probes else {}
 
         by_mark: dict[dt.datetime, list[str]] = {}
         for name in item_marts:

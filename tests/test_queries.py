@@ -21,7 +21,6 @@ JOBS = {
     "dim_category": warehouse.dim_category,
     "stg_trait": warehouse.stg_trait,
     "dim_trait": warehouse.dim_trait,
-    "check_bounds": warehouse.check_bounds,
     "known_ids": extraction.known_ids,
     "listing_urls": extraction.listing_urls,
     "new_item_urls": extraction.new_item_urls,
