@@ -22,12 +22,14 @@ UNKNOWN = "und"
 class SuffixAutomaton:
     """All substrings of a text, as the smallest automaton that reads them.
 
-    A state is the dictionary of the states that follow it, by character.
+    A state is the dictionary of the states that follow it, by character. States refer to each other,
+    so the automaton takes them apart when it goes, instead of leaving them to the garbage collector.
     """
 
     def __init__(self, text: str):
         self.start: dict = {}
-        states, link, length, last = [self.start], [-1], [0], 0
+        self.states = states = [self.start]
+        link, length, last = [-1], [0], 0
         number = {id(self.start): 0}
 
         def add(follows: dict, linked: int, long: int) -> int:
@@ -55,6 +57,10 @@ class SuffixAutomaton:
                     at = link[at]
             link[new] = target
 
+    def __del__(self):
+        for state in self.states:
+            state.clear()
+
     def phrases(self, text: str) -> int:
         """Longest matches into which ``text`` falls, read from the left; an unseen character is one."""
         count, start = 1, self.start
@@ -81,15 +87,14 @@ class LanguageModel:
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        self.automata = [SuffixAutomaton(" ".join(_plain(w).strip() for w in samples[x].split())) for x in self.languages]
-        self.counts = WordValues(self._counts, len(samples) + 1, np.int32)
+        automata = [SuffixAutomaton(" ".join(_plain(w).strip() for w in samples[x].split())) for x in self.languages]
+
+        def counts(word: bytes) -> list[int]:
+            """Letters of a word and its phrases in each language."""
+            plain = _plain(word.decode("utf-8", "replace"))
+            return [len(plain) - 2, *(a.phrases(plain) for a in automata)] if len(plain) > 2 else [0] * (len(automata) + 1)
 
-    def _counts(self, word: bytes) -> list[int]:
-        """Letters of a word and its phrases in each language."""
-        plain = _plain(word.decode("utf-8", "replace"))
-        if len(plain) == 2:
-            return [0] * (len(self.automata) + 1)
-        return [len(plain) - 2, *(a.phrases(plain) for a in self.automata)]
+        self.counts = WordValues(counts, len(samples) + 1, np.int32, limit=1 << 19)
 
     def predict(self, texts: Sequence[bytes | None]) -> pd.DataFrame:
         """lang_pred and score of each text: 0.5 if the next language is as close, towards 1 as it is farther."""
@@ -110,7 +115,7 @@ class LanguageModel:
         return pd.DataFrame({"lang_pred": np.where(known, names[best], UNKNOWN), "score": np.where(known, score, 0.0)})
 
 
-def language_samples(docs: DataFrame, per_language: int = 100, chars: int = 40_000, *, text_col: str = "text", lang_col: str = "lang") -> dict[str, str]:
+def language_samples(docs: DataFrame, per_language: int = 100, chars: int = 25_000, *, text_col: str = "text", lang_col: str = "lang") -> dict[str, str]:
     """Labelled text to learn from: up to ``chars`` characters of each language from ``per_language`` documents.
 
     Documents are chosen by a hash of their text. Each gives an equal share, taken from its start.
