@@ -15,15 +15,25 @@ from starlake.llm import contamination, language, packing, repeats, similarity
 from starlake.llm.tables import saved
 from starlake.sources.tables import read_table
 
+#: Documents that reach a Python process at once. Spark's default of 10,000 whole texts takes too much memory.
+TEXTS_AT_ONCE = "1000"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let this session send texts to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language that the labelled ones know: null texts and those without a letter."""
+    bound_batches(spark)
     found = language.predicted_language(language.language_samples(docs), F.col("text"))
     return docs.withColumn("_found", found).where(F.col("_found.lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, that of the smallest id, of each class of near duplicates."""
+    bound_batches(spark)
     classes = similarity.near_duplicates(docs)
     copies = classes.where("class_id != doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
@@ -34,6 +44,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     A character that a cut goes through is dropped, and n_chars follows the text.
     """
+    bound_batches(spark)
     cut = repeats.remove_repeats(docs, carry=docs.columns).where("n_removed = 0 or length(kept) > 0")
     left = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("carried.text"))
@@ -43,12 +54,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
+    bound_batches(spark)
     found = contamination.contamination(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 4096 tokens."""
+    bound_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
