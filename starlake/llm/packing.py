@@ -138,7 +138,7 @@ class WordTokenizer:
         self.merge = self.tokenizer.model.tokenize
         self.letters = dict(enumerate(byte_letters()))
         self.flat = array("I")
-        self.places = WordValues(self._stored, 2, np.int64, forget=lambda: self.flat.__delitem__(slice(None)))
+        self.places = WordValues(self._stored, 2, np.int64, limit=1 << 19, forget=lambda: self.flat.__delitem__(slice(None)))
 
     def _stored(self, word: bytes) -> tuple[int, int]:
         """Where the ids of a word are kept, and how many they are."""
