@@ -111,39 +111,47 @@ def refresh_stale_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _new_items_phase(spark: SparkSession, data_dir: str, lake_root: str) -> DataFrame:
+def _new_items_phase(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    extraction.set_aside(listing.unusable_listing_urls(read_table(spark, data_dir, "listing_pages")), root, "listed_urls")
     requests = new_item_urls(spark, data_dir).select(F.lit("item").alias("entity"), F.col("item_id").alias("id"), "url")
-    return extraction.extraction_phase(spark, requests, _outcomes(spark, data_dir), lake_root, RUN_TIME, ("item",))
+    return extraction.extraction_phase(spark, requests, _outcomes(spark, data_dir), root, RUN_TIME, ("item",))
 
 
-def _lookups_phase(spark: SparkSession, data_dir: str, lake_root: str) -> DataFrame:
-    requests = discover_dependencies(spark, data_dir)
-    return extraction.extraction_phase(
-        spark, requests, _outcomes(spark, data_dir), lake_root, RUN_TIME, extraction.LOOKUP_ENTITIES
-    )
+def _lookups_phase(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    requests, bad_links = extraction.discover_dependencies(_item_documents(spark, data_dir), _ledgers(spark, data_dir))
+    extraction.set_aside(bad_links, root, "links")
+    return extraction.extraction_phase(spark, requests, _outcomes(spark, data_dir), root, RUN_TIME, extraction.LOOKUP_ENTITIES)
 
 
 def extract_new_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch, validate and land every new listed item; one outcome row per request."""
-    phase = _new_items_phase(spark, data_dir, scratch_dir(spark, "lake"))
+    phase = _new_items_phase(spark, data_dir, scratch_dir(spark, "extract"))
     return phase.select(F.col("id").alias("item_id"), "url", "outcome", "attempts")
 
 
 def extract_linked_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch, validate and land the categories and traits items link to but the ledgers lack."""
-    phase = _lookups_phase(spark, data_dir, scratch_dir(spark, "lake"))
+    phase = _lookups_phase(spark, data_dir, scratch_dir(spark, "extract"))
     return phase.select("entity", "id", "url", "outcome", "attempts")
 
 
+def refresh_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch, validate and land again every item that has grown stale; one outcome row per request."""
+    requests = refresh_stale_items(spark, data_dir).select(F.lit("item").alias("entity"), F.col("item_id").alias("id"), "url")
+    answers = fetch_outcomes(read_table(spark, data_dir, "refresh_responses"))
+    phase = extraction.extraction_phase(spark, requests, answers, scratch_dir(spark, "refresh"), RUN_TIME, ("item",))
+    return phase.select(F.col("id").alias("item_id"), "url", "outcome", "attempts")
+
+
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole extraction run: new items, then the lookups they link to.
 
     When no listed item is new the run stops after the listing and returns no rows.
     """
-    lake_root = scratch_dir(spark, "lake")
-    items = _new_items_phase(spark, data_dir, lake_root)
+    root = scratch_dir(spark, "extract")
+    items = _new_items_phase(spark, data_dir, root)
     cols = ["entity", "id", "url", "outcome", "attempts"]
     if items.isEmpty():
         return items.select(*cols)
-    lookups = _lookups_phase(spark, data_dir, lake_root)
+    lookups = _lookups_phase(spark, data_dir, root)
     return items.select(*cols).unionByName(lookups.select(*cols))

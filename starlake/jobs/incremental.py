@@ -29,14 +29,15 @@ def _ledgers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {e: read_input_ledger(spark, data_dir, e) for e in ENTITIES}
 
 
-def _before(ledgers: dict[str, DataFrame], cutoff: dt.datetime) -> dict[str, DataFrame]:
+def ledgers_before(ledgers: dict[str, DataFrame], cutoff: dt.datetime) -> dict[str, DataFrame]:
+    """The ledgers as they were at ``cutoff``."""
     return {e: df.where(F.col("loaded_at") < F.lit(cutoff)) for e, df in ledgers.items()}
 
 
 def _two_runs(spark: SparkSession, data_dir: str, name: str, replace: bool = False) -> DataFrame:
     ledgers = _ledgers(spark, data_dir)
     wh = Warehouse(spark, scratch_dir(spark, f"incremental-{name}"))
-    wh.full_build(_before(ledgers, CUTOFF), only=[name])
+    wh.full_build(ledgers_before(ledgers, CUTOFF), only=[name])
     wh.refresh(ledgers, only=[name], replace_children_of=[name] if replace else [])
     return wh.mart(name)
 
@@ -138,7 +139,7 @@ def _started_warehouse(spark: SparkSession, data_dir: str, purpose: str) -> Ware
 def incremental_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole build on top of a full build: load the lake, refresh every mart, run the 27 checks."""
     wh = _started_warehouse(spark, data_dir, "warehouse")
-    return wh.build(_lines(spark, data_dir), LOAD_TIME)
+    return wh.update(_lines(spark, data_dir), LOAD_TIME)
 
 
 TABLES = tuple(f"{e}_ledger" for e in ENTITIES) + MART_NAMES
@@ -199,9 +200,9 @@ def warehouse_rerun_noop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and changed rows of every table across a second build with no new input."""
     wh = _started_warehouse(spark, data_dir, "rerun")
     lines = _lines(spark, data_dir)
-    wh.build(lines, LOAD_TIME)
+    wh.update(lines, LOAD_TIME)
     before = _snapshot(spark, wh)
-    wh.build(lines, RERUN_TIME)
+    wh.update(lines, RERUN_TIME)
     return table_differences(spark, before, _snapshot(spark, wh))
 
 
@@ -213,9 +214,9 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A build stopped after its ledger append and rerun ends with the marts of an uninterrupted build."""
     lines = _lines(spark, data_dir)
     steady = _started_warehouse(spark, data_dir, "uninterrupted")
-    steady.build(lines, LOAD_TIME)
+    steady.update(lines, LOAD_TIME)
     resumed = _started_warehouse(spark, data_dir, "restarted")
     resumed.load(lines, LOAD_TIME)
-    resumed.build(lines, RERUN_TIME)
+    resumed.update(lines, RERUN_TIME)
     diff = table_differences(spark, _marts_of(_snapshot(spark, resumed)), _marts_of(_snapshot(spark, steady)))
     return diff.select("table_name", F.col("rows_before").alias("n_rows"), F.col("rows_changed").alias("rows_differing"))

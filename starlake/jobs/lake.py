@@ -72,3 +72,8 @@ def lake_write(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regexp_extract("source_file", r"day=([^/]*)", 1).alias("day"),
         F.col("raw_payload").alias("payload"),
     )
+
+
+def reconcile_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lake files against the ledger rows loaded from them."""
+    return loading.reconcile(_lines(spark, data_dir), {e: read_input_ledger(spark, data_dir, e) for e in ENTITIES})

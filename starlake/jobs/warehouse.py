@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlake.plans import checks, marts, reports, staging
+from starlake.plans import checks, marts, matchups, reports, staging
 from starlake.sources.tables import read_input_ledger
 
 
@@ -81,6 +81,12 @@ def trait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.trait_profile(dim_trait(spark, data_dir), marts.bridge_item_trait(stg))
 
 
+def item_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damage multiplier of each attacking category against each item."""
+    categories = staging.latest_versions(read_input_ledger(spark, data_dir, "category"))
+    return matchups.item_matchups(bridge_item_category(spark, data_dir), categories)
+
+
 def report_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category with the highest average attack."""
     return reports.report_top_category(agg_category_stats(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starlake.functions import url_entity, url_id
 from starlake.plans.contracts import check_by_entity
+from starlake.session import scratch_dir
 from starlake.sources.fetch import outcomes_for
 from starlake.sources.lake import write_lake
 from starlake.sources.listing import listing_urls
@@ -101,23 +102,31 @@ def judge(outcomes: DataFrame, entity_col: str = "entity") -> DataFrame:
     return checked.withColumn("outcome", outcome).withColumn("violations", violations).drop("_payload", "valid")
 
 
+def set_aside(rows: DataFrame, root: str, kind: str) -> None:
+    """Append rows that a run cannot use to the quarantine table ``kind`` under ``root``."""
+    rows.write.mode("append").parquet(f"{root.rstrip('/')}/quarantine/{kind}")
+
+
 def extraction_phase(
     spark: SparkSession,
     requests: DataFrame,
     fetched: DataFrame,
-    lake_root: str | None,
+    root: str,
     run_time: dt.datetime,
     entities: tuple[str, ...],
 ) -> DataFrame:
-    """Fetch outcomes of ``requests (entity, id, url)``, judged and, if ``lake_root`` is set, landed.
+    """Fetch outcomes of ``requests (entity, id, url)``, judged and landed.
 
     Returns ``(entity, id, url, outcome, attempts, payload, violations)``; the caller decides
-    which columns to show. Landed payloads are written unchanged.
+    which columns to show. Landed payloads are written unchanged under ``<root>/lake``, rejected ones
+    with the rules they break to the quarantine table ``documents``. The outcomes are stored before
+    anything reads them, so no request is made twice, even if executors are lost.
     """
-    judged = judge(outcomes_for(requests, fetched)).persist()
-    if lake_root is not None:
-        landed = judged.where(F.col("outcome") == LANDED).select("entity", "payload")
-        write_lake(spark, landed, lake_root, run_time, entities)
+    stored = scratch_dir(spark, "outcomes")
+    judge(outcomes_for(requests, fetched)).write.parquet(stored)
+    judged = spark.read.parquet(stored)
+    write_lake(spark, judged.where(F.col("outcome") == LANDED).select("entity", "payload"), f"{root}/lake", run_time, entities)
+    set_aside(judged.where(F.col("outcome") == REJECTED).select("entity", "id", "url", "payload", "violations"), root, "documents")
     return judged
 
 

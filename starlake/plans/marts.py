@@ -7,7 +7,9 @@ place with higher-order functions, and the bridges unnest arrays row by row.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -168,3 +170,9 @@ def full_build(stg_item_df: DataFrame, stg_category_df: DataFrame, stg_trait_df:
         bridge_item_trait=bridge_item_trait(stg_item_df),
         agg_category_stats=agg_category_stats(dim_c, bridge_c, fact),
     )
+
+
+def all_rows(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of all marts in one table: table_name and every mart's columns, NULL where a mart lacks one."""
+    named = [mart.select(F.lit(name).alias("table_name"), "*") for name, mart in marts.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)

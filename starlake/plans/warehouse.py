@@ -48,6 +48,7 @@ LOOKUP_MARTS = {
     "dim_trait": ("trait", staging.stg_trait, marts.dim_trait, ("trait_id",)),
 }
 AGGREGATE = "agg_category_stats"
+AGGREGATE_SOURCES = {"dim_category", "bridge_item_category", "fact_item_stats"}
 MART_NAMES = tuple(marts.Marts.NAMES)
 
 
@@ -191,15 +192,29 @@ class Warehouse:
         """The 27 data checks on the current marts."""
         return checks.quality_suite(self.spark, self.marts())
 
-    def build(self, lines: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-        """One incremental build: load, refresh every mart, rebuild the aggregate, run the checks.
-
-        Returns the check results; callers that must stop on failure use ``raise_on_failure``.
-        """
+    def update(self, lines: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+        """Load new lake files, refresh every mart and return the check results, failed ones included."""
         self.load(lines, loaded_at)
         self.refresh(self.ledgers())
         return self.check()
 
+    def build(self, lines: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+        """``update`` that ends in ``QualityCheckFailed`` if a check fails; the tables written stay."""
+        return raise_on_failure(self.update(lines, loaded_at))
+
+    def gated_build(self, ledgers: dict[str, DataFrame]) -> tuple[dict[str, int], set[str]]:
+        """Rebuild and check the marts; rebuild the aggregate only if all that it reads pass.
+
+        Returns the number of failed checks of each mart that fails any, and the marts skipped.
+        """
+        self.full_build(ledgers, [name for name in MART_NAMES if name != AGGREGATE])
+        counts = self.check().where(~F.col("passed")).groupBy("table_name").count().collect()
+        failed = {r["table_name"]: r["count"] for r in counts}
+        if failed.keys() & AGGREGATE_SOURCES:
+            return failed, {AGGREGATE}
+        self.rebuild_aggregate()
+        return failed, set()
+
 
 def raise_on_failure(results: DataFrame) -> DataFrame:
     """Raise ``QualityCheckFailed`` when any check failed; otherwise return the results."""
