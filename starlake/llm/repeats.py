@@ -208,6 +208,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, *, id_col: str = "doc_id"
             rows.append((len(text) - len(rest), runs, rest))
         return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
 
+    cut = cut.asNondeterministic()  # or a caller's filter on the result would compute it a second time
     more = ["carried"] if carry else []
     found = texts.join(spans, "key", "left").select(id_col, *more, F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "spans.start", "spans.end").alias("_cut"))
     return found.select(id_col, "n_bytes", "_cut.*", *more)

@@ -69,6 +69,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 rows += own
             yield pd.DataFrame(rows, columns=["same", "size", "tries"]).astype({"same": "Int64"})
 
+    sign = sign.asNondeterministic()  # or the filter on its result would compute it a second time
     return docs.select(F.col(id_col).alias("id"), sign(F.col(text_col).cast("binary")).alias("s")).select("id", "s.*").where("size > 0")
 
 
@@ -114,6 +115,7 @@ def verified(pairs: DataFrame, docs: DataFrame, threshold: float, id_col: str, t
     sets = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).join(ids, "id", "left_semi")
     sets = saved(sets.select("id", whole_set("text").alias("set")), "shingle-sets")
     sides = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    jaccard = jaccard.asNondeterministic()  # computed once, as in ``signatures``
     return sides.select("a", "b", jaccard("set_a", "set_b").alias("similarity")).where(F.col("similarity") >= threshold)
 
 
