@@ -25,9 +25,15 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones know: null texts and those without a letter."""
+    """Drop documents in no language that the labelled ones know: null texts and those without a letter.
+
+    Where no document is labelled, there is no language to know, and a letter is enough.
+    """
     bound_batches(spark)
-    found = language.predicted_language(language.language_samples(docs), F.col("text"))
+    samples = language.language_samples(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.predicted_language(samples, F.col("text"))
     return docs.withColumn("_found", found).where(F.col("_found.lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 

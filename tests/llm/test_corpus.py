@@ -227,3 +227,10 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     table(spark, texts).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {*range(6), 11, 12}
+
+
+def test_unlabelled_documents_with_letters_are_kept(spark):
+    import corpus_pipeline
+
+    docs = table(spark, [prose(1, 40), None, "", "12 34 !", "ñ 1"]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 4}
