@@ -38,11 +38,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each class of near duplicates."""
+    """Keep one row, that of the smallest id, of each class of near duplicates.
+
+    Ids may repeat or be null: rows are told apart by id and text, and of equal ones a single one stays.
+    """
     bound_batches(spark)
-    classes = similarity.near_duplicates(docs)
-    copies = classes.where("class_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.select(*docs.columns, F.xxhash64("doc_id", "text").alias("_key"))
+    repeated = saved(keyed.groupBy("_key").count().where("count > 1").select("_key"), "repeated")
+    one_each = keyed.join(repeated, "_key", "left_semi").groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    rows = keyed.join(repeated, "_key", "left_anti").select(*keyed.columns).union(saved(one_each.select("row.*", "_key"), "one-each"))
+    classes = similarity.near_duplicates(rows, id_col="_key").where("n_links > 0 or n_same > 1").select("_key", "class_id")
+    alike = saved(classes.join(rows.select("_key", "doc_id"), "_key"), "alike")
+    first = alike.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first"))
+    copies = alike.join(first, "class_id").where("_key != first._key").select("_key")
+    return rows.join(copies, "_key", "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

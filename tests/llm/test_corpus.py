@@ -234,3 +234,14 @@ def test_unlabelled_documents_with_letters_are_kept(spark):
 
     docs = table(spark, [prose(1, 40), None, "", "12 34 !", "ñ 1"]).withColumn("lang", F.lit(None).cast("string"))
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 4}
+
+
+def test_one_row_of_repeated_and_unnumbered_copies_is_kept(spark):
+    import corpus_pipeline
+
+    a, b, c, d = (prose(i, 120) for i in range(4))
+    rows = [(1, a), (1, a), (1, a), (None, b), (None, b), (None, b + " end"), (None, c), (5, c), (6, d), (6, prose(9, 120))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert Counter((r.doc_id, r.text[:60]) for r in kept.collect()) == Counter([(1, a[:60]), (None, b[:60]), (5, c[:60]), (6, d[:60]), (6, prose(9, 120)[:60])])
+    assert corpus_pipeline.cut_repeats(spark, kept, "").count() == 5
