@@ -86,6 +86,31 @@ def test_near_duplicates_find_every_similar_pair(docs):
     assert rows[0].class_id == 0 and rows[1].class_id == 1
 
 
+def family(pairs):
+    """Texts that share most of their words: 0.78 between strangers, 0.86 between the two of each pair."""
+    common = prose(1000, 204)
+    both = [prose(2000 + i, 11) for i in range(pairs)]
+    return [f"{both[i % pairs]} {common} {prose(10_000 + i, 17)}" for i in range(2 * pairs)]
+
+
+def test_pairs_in_a_family_of_less_similar_texts_are_linked(spark):
+    n = 700
+    texts = family(n)
+    sets = [shingle_set(texts[i]) for i in (0, n, 1)]
+    assert [len(sets[0] & s) / len(sets[0] | s) >= 0.8 for s in sets[1:]] == [True, False]
+    rows = similarity.near_duplicates(table(spark, texts)).collect()
+    assert [(r.doc_id, r.class_id, r.n_links) for r in sorted(rows) if (r.class_id, r.n_links) != (r.doc_id % n, 1)] == []
+
+
+def test_links_of_many_similar_texts_are_all_counted(spark):
+    common = prose(1, 150).split()
+    texts = [" ".join(common[i % 20 :] + prose(i + 5, i % 23).split()) for i in range(600)]
+    sets = [shingle_set(t) for t in texts]
+    links = [sum(len(a & b) / len(a | b) >= 0.8 for b in {*map(frozenset, sets)} if a != b) for a in sets]
+    rows = sorted(similarity.near_duplicates(table(spark, texts)).where("n_same = 1").collect())
+    assert len(rows) > 500 and [r.n_links for r in rows] == [links[r.doc_id] for r in rows]
+
+
 def test_items_are_found_inside_long_documents(spark):
     items = [(i, prose(200 + i, n)) for i, n in enumerate([4, 5, 6, 9, 17, 40, 90])] + [(7, None), (8, "")]
     texts = [f"{prose(300 + i, 400 + 13 * i)} {t or ''} {prose(400 + i, 900)}" for i, t in items]
