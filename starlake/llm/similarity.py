@@ -26,7 +26,7 @@ from starlake.llm.words import blocks, mixed, shingles
 
 #: Trees of the forest and hashes in each one's signature.
 TREES, DEPTH = 14, 6
-#: Texts under one prefix from which on its sub-tries are sorted apart.
+#: Texts under one prefix from which on its sub-tries are sorted apart, in more tasks and with the same result.
 CROWD = 5_000
 #: Ids up to this number, 16 MB, are sent to all executors; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
@@ -222,8 +222,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     crowded = met.where(F.col("crowd") > NEIGHBOURS + 1).select("id")
     sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowded), docs, id_col, text_col)
     near = saved(components(saved(verified(pairs, sets, threshold), "similar")), "near")
-    more = bridges(met, near, sets, threshold)
-    roots = saved(components(near.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more)), "roots")
+    more = saved(bridges(met, near, sets, threshold), "bridges")
+    roots = near if more.isEmpty() else saved(components(near.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more)), "roots")
     degree = link_counts(texts, roots, sets, threshold)
     roots = roots.toDF("first", "root")
     classes = same.join(roots, "first", "left").join(degree, "first", "left")

@@ -102,6 +102,12 @@ def test_pairs_in_a_family_of_less_similar_texts_are_linked(spark):
     assert [(r.doc_id, r.class_id, r.n_links) for r in sorted(rows) if (r.class_id, r.n_links) != (r.doc_id % n, 1)] == []
 
 
+def test_crowds_sorted_apart_give_the_same_classes(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWD", 40)
+    rows = similarity.near_duplicates(table(spark, family(150))).collect()
+    assert [(r.doc_id, r.class_id, r.n_links) for r in sorted(rows) if (r.class_id, r.n_links) != (r.doc_id % 150, 1)] == []
+
+
 def test_links_of_many_similar_texts_are_all_counted(spark):
     common = prose(1, 150).split()
     texts = [" ".join(common[i % 20 :] + prose(i + 5, i % 23).split()) for i in range(600)]
