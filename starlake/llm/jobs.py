@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlake.llm import contamination, hilbert, language, licenses, packing, quality, repeats, similarity, token_count, toxicity
+from starlake.llm import contamination, hilbert, language, licenses, lines, packing, quality, repeats, similarity, token_count, toxicity
 from starlake.sources.tables import read_table
 
 
@@ -76,3 +76,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality figures of every document and whether it is kept."""
     found = quality.quality_verdicts(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good")
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document, as a digest, without lines that five documents or more share."""
+    left = lines.drop_shared_lines(read_table(spark, data_dir, "documents"), least_chars=40, least_docs=5)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
