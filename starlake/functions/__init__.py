@@ -2,8 +2,10 @@
 
 from starlake.functions.core import (
     date_partition,
+    is_object,
     lax_bool,
     lax_int,
+    parse_json,
     round_half_away,
     safe_ratio,
     url_entity,
@@ -13,8 +15,10 @@ from starlake.functions.core import (
 
 __all__ = [
     "date_partition",
+    "is_object",
     "lax_bool",
     "lax_int",
+    "parse_json",
     "round_half_away",
     "safe_ratio",
     "url_entity",

@@ -38,6 +38,29 @@ def url_entity(url: Column | str) -> Column:
     return F.when(kind == "", F.lit(None).cast("string")).otherwise(kind)
 
 
+#: Follows a document when it is parsed, and is not found there if text comes between.
+_END = "end of document"
+
+
+def parse_json(text: Column | str) -> Column:
+    """The variant that a text holds, or NULL unless the text is one whole JSON value.
+
+    ``try_parse_json`` alone stops after the first value and ignores what follows it.
+    """
+
+    def only_value(parsed: Column) -> Column:
+        ends = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(F.lit(_END)) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+        return F.when(ends, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    parsed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
+    return F.get(F.transform(F.array(parsed), only_value), F.lit(0))  # a lambda, so that the text is parsed once
+
+
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object; false for NULL."""
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     seconds = F.unix_seconds(_col(ts))

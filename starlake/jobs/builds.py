@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlake.jobs.incremental import CUTOFF, ledgers_before
+from starlake.jobs.extraction import RUN_TIME
+from starlake.jobs.incremental import CUTOFF, ledgers_before, started_warehouse
 from starlake.jobs.lake import LOAD_TIME
+from starlake.plans.checks import QualityCheckFailed
+from starlake.plans.extraction import run_extraction
 from starlake.plans.marts import all_rows
-from starlake.plans.warehouse import Warehouse
+from starlake.plans.warehouse import Warehouse, raise_on_failure
 from starlake.session import scratch_dir
+from starlake.sources.lake import read_lake_files
 from starlake.sources.tables import ENTITIES, read_input_ledger, read_table
 
+log = logging.getLogger(__name__)
+
 
 def first_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mart row of a warehouse that starts without ledgers and marts and loads the whole lake."""
@@ -38,3 +45,25 @@ def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, mart in wh.marts().items()
     ]
     return reduce(DataFrame.unionByName, frames)
+
+
+def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a whole daily run changed in the dimensions: extraction, load, refresh of every mart, and checks.
+
+    Requests are answered from the fetch log. The run ends as failed where a check fails; the marts stay
+    written, and the failed checks are logged.
+    """
+    wh = started_warehouse(spark, data_dir, "daily-run")
+    before = wh.marts()
+    answers = read_table(spark, data_dir, "fetch_responses")
+    run_extraction(spark, read_table(spark, data_dir, "listing_pages"), wh.ledgers(), lambda urls: answers, wh.root, RUN_TIME)
+    fetched = read_lake_files(spark, f"{wh.root}/lake")
+    loaded = wh.load(read_table(spark, data_dir, "lake_lines").select(*fetched.columns).unionByName(fetched), LOAD_TIME)
+    wh.refresh(wh.ledgers())
+    try:
+        raise_on_failure(wh.check())
+    except QualityCheckFailed as failed:
+        log.error("the daily run failed: %s", failed)
+    files = fetched.select("source_file", F.lit(True).alias("fetched")).distinct()
+    changes = wh.changes(loaded, before).join(files, "source_file", "left")
+    return changes.select("entity", "id", "name", "change", F.coalesce("fetched", F.lit(False)).alias("fetched"))

@@ -8,16 +8,17 @@ is the answer to the n-th request of that URL. The bundled runs replay the extra
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlake.functions import url_entity
 from starlake.plans import extraction
-from starlake.plans.contracts import check_by_entity, check_entity
+from starlake.plans.contracts import check_by_entity, check_entity, document_faults
 from starlake.session import scratch_dir
 from starlake.sources import listing
-from starlake.sources.fetch import fetch_outcomes
+from starlake.sources.fetch import fetch_outcomes, logged_answer, request_log, with_logged_answers
 from starlake.sources.tables import ENTITIES, read_input_ledger, read_table
 
 RUN_TIME = dt.datetime(2024, 6, 30, 6, 0, tzinfo=dt.timezone.utc)
@@ -148,10 +149,40 @@ def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
     When no listed item is new the run stops after the listing and returns no rows.
     """
-    root = scratch_dir(spark, "extract")
-    items = _new_items_phase(spark, data_dir, root)
-    cols = ["entity", "id", "url", "outcome", "attempts"]
-    if items.isEmpty():
-        return items.select(*cols)
-    lookups = _lookups_phase(spark, data_dir, root)
-    return items.select(*cols).unionByName(lookups.select(*cols))
+    log = read_table(spark, data_dir, "fetch_responses")
+    outcomes = extraction.run_extraction(
+        spark, read_table(spark, data_dir, "listing_pages"), _ledgers(spark, data_dir), lambda urls: log, scratch_dir(spark, "extract"), RUN_TIME
+    )
+    return outcomes.select("entity", "id", "url", "outcome", "attempts")
+
+
+def live_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole extraction run that makes its requests itself; one row per request.
+
+    The transport answers from the fetch log, and the waits between attempts are recorded but not kept.
+    """
+    answers, logs = read_table(spark, data_dir, "fetch_responses"), []
+
+    def respond(urls: DataFrame) -> DataFrame:
+        path = scratch_dir(spark, "requests")
+        request_log(with_logged_answers(urls, answers), logged_answer, sleep=lambda seconds: None).write.parquet(path)
+        logs.append(spark.read.parquet(path))
+        return logs[-1]
+
+    outcomes = extraction.run_extraction(
+        spark, read_table(spark, data_dir, "listing_pages"), _ledgers(spark, data_dir), respond, scratch_dir(spark, "live-extract"), RUN_TIME
+    )
+    return extraction.request_report(reduce(DataFrame.unionByName, logs), outcomes)
+
+
+def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fault of each fetched or refreshed document that its contract rejects.
+
+    The documents are first stored unchanged beside their faults in a quarantine table.
+    """
+    logs = [fetch_outcomes(read_table(spark, data_dir, name)) for name in ("fetch_responses", "refresh_responses")]
+    docs = reduce(DataFrame.unionByName, logs).where("ok").select("url", url_entity("url").alias("entity"), "payload")
+    root = scratch_dir(spark, "rejected")
+    extraction.set_aside(document_faults(check_by_entity(docs).where("not valid")), root, "documents")
+    stored = spark.read.parquet(f"{root}/quarantine/documents")
+    return stored.select("url", "entity", F.explode("faults").alias("fault")).select("url", "entity", "fault.*").distinct()

@@ -130,7 +130,8 @@ def multiset_diff_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFra
     )
 
 
-def _started_warehouse(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
+def started_warehouse(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
+    """A warehouse on the input ledgers with every mart built in full."""
     wh = input_warehouse(spark, data_dir, purpose)
     wh.full_build(wh.ledgers())
     return wh
@@ -138,7 +139,7 @@ def _started_warehouse(spark: SparkSession, data_dir: str, purpose: str) -> Ware
 
 def incremental_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole build on top of a full build: load the lake, refresh every mart, run the 27 checks."""
-    wh = _started_warehouse(spark, data_dir, "warehouse")
+    wh = started_warehouse(spark, data_dir, "warehouse")
     return wh.update(_lines(spark, data_dir), LOAD_TIME)
 
 
@@ -198,7 +199,7 @@ def table_differences(spark: SparkSession, before: dict[str, DataFrame], after:
 
 def warehouse_rerun_noop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and changed rows of every table across a second build with no new input."""
-    wh = _started_warehouse(spark, data_dir, "rerun")
+    wh = started_warehouse(spark, data_dir, "rerun")
     lines = _lines(spark, data_dir)
     wh.update(lines, LOAD_TIME)
     before = _snapshot(spark, wh)
@@ -213,9 +214,9 @@ def _marts_of(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A build stopped after its ledger append and rerun ends with the marts of an uninterrupted build."""
     lines = _lines(spark, data_dir)
-    steady = _started_warehouse(spark, data_dir, "uninterrupted")
+    steady = started_warehouse(spark, data_dir, "uninterrupted")
     steady.update(lines, LOAD_TIME)
-    resumed = _started_warehouse(spark, data_dir, "restarted")
+    resumed = started_warehouse(spark, data_dir, "restarted")
     resumed.load(lines, LOAD_TIME)
     resumed.update(lines, RERUN_TIME)
     diff = table_differences(spark, _marts_of(_snapshot(spark, resumed)), _marts_of(_snapshot(spark, steady)))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlake.plans import approximate, closure, history, marts, monitoring, staging
+from starlake.plans import approximate, closure, fields, history, marts, monitoring, staging
 from starlake.sources.listing import listing_urls
 from starlake.sources.tables import ENTITIES, read_input_ledger, read_table
 
@@ -20,6 +20,11 @@ def _ledgers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {e: read_input_ledger(spark, data_dir, e) for e in ENTITIES}
 
 
+def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and JSON type in all loaded documents, with their number and their first and last load."""
+    return fields.payload_fields(_ledgers(spark, data_dir))
+
+
 def ledger_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents loaded more than once per id."""
     return monitoring.ledger_duplicates(_ledgers(spark, data_dir))

@@ -6,10 +6,7 @@ returns the final state of its sink.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starlake.jobs.extraction import RUN_TIME
 from starlake.plans import marts, staging
@@ -18,23 +15,18 @@ from starlake.session import scratch_dir
 from starlake.sources.tables import ENTITIES, LEDGER_SCHEMA, ledger_name, read_table, table_path
 from starlake.streaming.contract_stream import ContractSplitSink
 from starlake.streaming.upsert_stream import parquet_table_stream, start_latest_version
+from starlake.streaming.warehouse_stream import rebuild_aggregate, start_marts
 
 VERSION_KEYS = ["id"]
 VERSION_ORDER = list(staging.VERSION_ORDER)
 
 
-def _latest_tables(spark: SparkSession, data_dir: str, entities, root: str, max_files: int | None = None) -> TableStore:
-    store = TableStore(spark, f"{root}/tables")
-    for entity in entities:
-        stream = parquet_table_stream(spark, table_path(data_dir, ledger_name(entity)), LEDGER_SCHEMA, max_files)
-        query = start_latest_version(stream, store, entity, VERSION_KEYS, VERSION_ORDER, f"{root}/checkpoints/{entity}")
-        query.awaitTermination()
-    return store
-
-
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item table kept at the latest version per id from the ledger read as a stream, typed as the dimension."""
-    store = _latest_tables(spark, data_dir, ["item"], scratch_dir(spark, "stream-upsert"))
+    root = scratch_dir(spark, "stream-upsert")
+    store = TableStore(spark, f"{root}/tables")
+    stream = parquet_table_stream(spark, table_path(data_dir, ledger_name("item")), LEDGER_SCHEMA)
+    start_latest_version(stream, store, "item", VERSION_KEYS, VERSION_ORDER, f"{root}/checkpoint").awaitTermination()
     return marts.dim_item(staging.parse_item(store.read("item")))
 
 
@@ -50,18 +42,10 @@ def stream_contract_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dimensions, fact and bridges maintained from the three ledgers read as streams.
-
-    Returns each mart's row count over the streamed latest versions.
-    """
-    store = _latest_tables(spark, data_dir, ENTITIES, scratch_dir(spark, "stream-warehouse"))
-    built = marts.full_build(
-        staging.parse_item(store.read("item")),
-        staging.stg_category(store.read("category")),
-        staging.stg_trait(store.read("trait")),
-    )
-    frames = [
-        df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
-        for name, df in built.as_dict().items()
-    ]
-    return reduce(DataFrame.unionByName, frames)
+    """Rows of all marts, kept current batch by batch from the three ledgers read as streams."""
+    root = scratch_dir(spark, "stream-warehouse")
+    store = TableStore(spark, f"{root}/tables")
+    for entity in ENTITIES:
+        start_marts(spark, table_path(data_dir, ledger_name(entity)), store, entity, f"{root}/checkpoints/{entity}").awaitTermination()
+    rebuild_aggregate(store)
+    return marts.all_rows({name: store.read(name) for name in marts.Marts.NAMES})

@@ -13,28 +13,13 @@ from pyspark.sql import functions as F
 EMPTY_MARK = dt.datetime(1900, 1, 1)
 
 
-def high_water_mark(target: DataFrame, ts_col: str) -> dt.datetime:
-    """Greatest ``ts_col`` of ``target``; ``EMPTY_MARK`` when it has no rows.
-
-    One global aggregate returning a single value to the driver: partial maxima per task, then
-    one final row, however large the table is.
-    """
-    value = target.agg(F.max(ts_col).alias("m")).first()["m"]
-    return value if value is not None else EMPTY_MARK
-
-
 def high_water_marks(tables: dict[str, DataFrame], ts_col: str) -> dict[str, dt.datetime]:
-    """``high_water_mark`` of several tables in one job: a union of one-row aggregates."""
+    """Greatest ``ts_col`` of several tables, ``EMPTY_MARK`` for empty ones, in one job of one-row aggregates."""
     frames = [df.agg(F.max(ts_col).alias("m")).select(F.lit(name).alias("t"), "m") for name, df in tables.items()]
     rows = reduce(DataFrame.unionByName, frames).collect()
     return {r["t"]: (r["m"] if r["m"] is not None else EMPTY_MARK) for r in rows}
 
 
-def after_mark(source: DataFrame, ts_col: str, mark: dt.datetime) -> DataFrame:
-    """Rows strictly newer than ``mark``; a row stamped at or before it is skipped for good."""
-    return source.where(F.col(ts_col) > F.lit(mark))
-
-
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Delete-then-insert merge: target rows whose key occurs in the batch are replaced by the batch.
 
@@ -49,6 +34,15 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return kept.unionByName(batch.select(*target.columns))
 
 
+def replace_keys(target: DataFrame, rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Replace all rows of the given keys by ``rows``; unlike in ``upsert``, NULL is a key like any other.
+
+    ``keys`` also lists keys that have no rows any more.
+    """
+    gone = keys.select(F.col(key).alias("_key")).distinct()
+    return target.join(gone, F.col(key).eqNullSafe(F.col("_key")), "left_anti").unionByName(rows.select(*target.columns))
+
+
 def replace_children(target: DataFrame, batch: DataFrame, parents: DataFrame, parent_key: str) -> DataFrame:
     """Replace every child row of the parents in ``parents`` by the batch's rows.
 

@@ -7,17 +7,18 @@ is requested again. Every set of ids stays a DataFrame; nothing is collected to
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlake.functions import url_entity, url_id
+from starlake.functions import url_id
 from starlake.plans.contracts import check_by_entity
 from starlake.session import scratch_dir
-from starlake.sources.fetch import outcomes_for
+from starlake.sources.fetch import fetch_outcomes, outcomes_for
 from starlake.sources.lake import write_lake
-from starlake.sources.listing import listing_urls
+from starlake.sources.listing import listing_urls, unusable_listing_urls
 
 LANDED, REJECTED, FAILED = "landed", "rejected", "failed"
 LOOKUP_ENTITIES = ("category", "trait")
@@ -130,6 +131,38 @@ def extraction_phase(
     return judged
 
 
-def request_entity(url_col: str = "url") -> F.Column:
-    """Entity named by an API URL."""
-    return url_entity(url_col)
+def run_extraction(
+    spark: SparkSession,
+    pages: DataFrame,
+    ledgers: dict[str, DataFrame],
+    respond: Callable[[DataFrame], DataFrame],
+    root: str,
+    run_time: dt.datetime,
+) -> DataFrame:
+    """Whole extraction: land new listed items, then the lookups that items link to; one row per request.
+
+    ``respond`` takes the urls of a phase and returns the log of the requests made for them: a stored log,
+    or ``request_log`` for live ones. Listed urls and links without a numeric id are set aside. When no
+    listed item is new, the run ends there with no rows.
+    """
+    set_aside(unusable_listing_urls(pages), root, "listed_urls")
+    requests = new_item_urls(pages, ledgers["item"]).select(F.lit("item").alias("entity"), F.col("item_id").alias("id"), "url")
+    items = extraction_phase(spark, requests, fetch_outcomes(respond(requests.select("url"))), root, run_time, ("item",))
+    if items.isEmpty():
+        return items
+    known = ledgers["item"].select(F.col("raw_payload").alias("payload"))
+    links, bad = discover_dependencies(known.unionByName(items.where(F.col("outcome") == LANDED).select("payload")), ledgers)
+    set_aside(bad, root, "links")
+    lookups = extraction_phase(spark, links, fetch_outcomes(respond(links.select("url"))), root, run_time, LOOKUP_ENTITIES)
+    return items.unionByName(lookups)
+
+
+def request_report(log: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every request of a log with what became of it: ``(entity, id, url, attempt, wait_seconds, status, outcome)``.
+
+    ``outcome`` is landed or rejected for the request that succeeded, retry for others, and failed for the
+    last one of a url that never did.
+    """
+    settled = outcomes.select("entity", "id", "url", "attempts", F.col("outcome").alias("end"))
+    outcome = F.when(F.col("attempt") == F.col("attempts"), F.col("end")).otherwise("retry")
+    return log.join(settled, "url").select("entity", "id", "url", "attempt", "wait_seconds", "status", outcome.alias("outcome"))

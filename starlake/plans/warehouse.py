@@ -16,8 +16,10 @@ and writes no table.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,9 @@ from starlake.plans.loading import delta_rows
 from starlake.sources.tables import ENTITIES, read_ledger
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class ItemMart:
     """How one item-derived mart is computed from staging and merged."""
@@ -47,6 +52,7 @@ LOOKUP_MARTS = {
     "dim_category": ("category", staging.stg_category, marts.dim_category, ("category_id",)),
     "dim_trait": ("trait", staging.stg_trait, marts.dim_trait, ("trait_id",)),
 }
+DIMENSIONS = {"item": ("dim_item", "item_id"), "category": ("dim_category", "category_id"), "trait": ("dim_trait", "trait_id")}
 AGGREGATE = "agg_category_stats"
 AGGREGATE_SOURCES = {"dim_category", "bridge_item_category", "fact_item_stats"}
 MART_NAMES = tuple(marts.Marts.NAMES)
@@ -81,12 +87,16 @@ class Warehouse:
     def load(self, lines: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         """Append the documents of unseen, well-formed lake files; return the appended rows.
 
-        One write appends all entities (partitioned by entity). Files with a malformed line are
-        recorded under the quarantine folder instead.
+        The rows are first stored as the table ``last_load``; one write then appends all entities
+        (partitioned by entity). Files with a malformed line are recorded under the quarantine folder
+        instead. The number of rows appended to each ledger is logged.
         """
         rows, quarantined = delta_rows(lines, self.ledgers(), loaded_at)
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        if not rows.isEmpty():
+        rows = self.store.write("last_load", rows)
+        counts = {r["entity"]: r["count"] for r in rows.groupBy("entity").count().collect()}
+        for entity in ENTITIES:
+            log.info("%s ledger: %d rows appended", entity, counts.get(entity, 0))
+        if counts:
             rows.write.mode("append").partitionBy("entity").parquet(self.appended_root)
         bad = quarantined.withColumn("quarantined_at", F.lit(loaded_at))
         if not bad.isEmpty():
@@ -198,6 +208,21 @@ class Warehouse:
         self.refresh(self.ledgers())
         return self.check()
 
+    def changes(self, loaded: DataFrame, before: dict[str, DataFrame]) -> DataFrame:
+        """What a load wrote to the dimensions: ``(entity, id, name, change, source_file)``.
+
+        ``loaded`` are the rows it appended, ``before`` the dimensions as they were. A row is updated where
+        the dimension held its id, else added, as are rows without an id.
+        """
+        frames = []
+        for entity, (name, key) in DIMENSIONS.items():
+            newest = staging.latest_versions(loaded.where(F.col("entity") == entity))
+            known = before[name].select(F.col(key).alias("id"), F.lit("updated").alias("change")).where("id is not null").distinct()
+            label = F.from_json("raw_payload", "name string")["name"]
+            rows = newest.select("id", label.alias("name"), "source_file").join(known, "id", "left")
+            frames.append(rows.select(F.lit(entity).alias("entity"), "id", "name", F.coalesce("change", F.lit("added")).alias("change"), "source_file"))
+        return reduce(DataFrame.unionByName, frames)
+
     def build(self, lines: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         """``update`` that ends in ``QualityCheckFailed`` if a check fails; the tables written stay."""
         return raise_on_failure(self.update(lines, loaded_at))

@@ -1,33 +1,34 @@
 """Fetching documents for a table of URLs.
 
-Two forms share one outcome schema ``(url, ok, attempts, payload, last_status)``:
+Outcomes are settled from a log of requests, whoever made them:
 
 * ``fetch_outcomes`` settles outcomes from a log of responses, one row per attempt, as recorded
   by an earlier run or a test double of the API. It is plain Spark: one aggregate per URL.
-* ``fetch_urls`` performs requests on the executors with ``mapInPandas``; the transport is a
-  function passed in, so tests can serve files instead of a network. Each task opens its own
-  session and the URL table's partition count bounds the concurrency against the API.
+* ``request_log`` makes the requests itself, on the executors, and returns such a log. The transport
+  is a function passed in, so answers can also come from files or an earlier log. The number of
+  tasks bounds how many requests are made at once.
 
 A URL that never succeeds becomes a row with ``ok = false`` and its attempts; it never stops the
-batch. Fetching has side effects, so callers should write the outcome table once before using it
-twice.
+batch. Requests have side effects, so store a log before using it twice.
 """
 
 from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterator
+import urllib.error
+import urllib.request
+from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlake.functions import parse_json
+
 MAX_ATTEMPTS = 5
 HTTP_OK = 200
 
-OUTCOME_SCHEMA = "url string, ok boolean, attempts int, payload string, last_status int"
-
 
 def fetch_outcomes(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Outcome per distinct URL of a response log ``(url, attempt, status, body)``.
@@ -44,7 +45,7 @@ def fetch_outcomes(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Da
         responses.select("url", "attempt", "status", "body")
         .where(F.col("url").isNotNull() & F.col("attempt").between(1, max_attempts))
         .dropDuplicates(["url", "attempt"])
-        .withColumn("good", F.coalesce((F.col("status") == HTTP_OK) & F.try_parse_json("body").isNotNull(), F.lit(False)))
+        .withColumn("good", F.coalesce((F.col("status") == HTTP_OK) & parse_json("body").isNotNull(), F.lit(False)))
     )
     per_url = tries.groupBy("url").agg(
         F.sort_array(F.collect_list(F.struct("attempt", "status"))).alias("log"),
@@ -74,56 +75,82 @@ def outcomes_for(requests: DataFrame, outcomes: DataFrame, url_col: str = "url")
     )
 
 
-# A transport takes a URL and a timeout in seconds and returns (status, body); it raises on a
+# What a transport is asked for: the url, the attempt and all other columns of the URL table.
+Request = Mapping[str, object]
+# A transport takes a request and a timeout in seconds and returns (status, body); it raises on a
 # network error or timeout, which counts as a failed attempt with no status.
-Transport = Callable[[str, float], tuple[int, str]]
+Transport = Callable[[Request, float], tuple[int, str]]
 
+LOG_SCHEMA = "url string, attempt int, wait_seconds int, status int, body string"
 
-def _fetch_one(url: str, transport: Transport, max_attempts: int, timeout: float, backoff: Callable[[int], float]):
-    status = None
-    for attempt in range(1, max_attempts + 1):
-        try:
-            status, body = transport(url, timeout)
-        except Exception:
-            status, body = None, None
-        if status == HTTP_OK and body is not None:
-            try:
-                json.loads(body)
-                return True, attempt, body, status
-            except ValueError:
-                pass
-        if attempt < max_attempts:
-            time.sleep(backoff(attempt))
-    return False, max_attempts, None, status
+
+def http_get(request: Request, timeout: float) -> tuple[int, str]:
+    """Transport over HTTP."""
+    try:
+        with urllib.request.urlopen(str(request["url"]), timeout=timeout) as answer:
+            return answer.status, answer.read().decode("utf-8")
+    except urllib.error.HTTPError as refused:
+        return refused.code, refused.read().decode("utf-8", "replace")
+
+
+def logged_answer(request: Request, timeout: float) -> tuple[int, str]:
+    """Transport that gives the answer an earlier log holds for the attempt; see ``with_logged_answers``."""
+    for answer in request["answers"] if request["answers"] is not None else ():
+        if answer["attempt"] == request["attempt"] and answer["status"] is not None:
+            return answer["status"], answer["body"]
+    raise TimeoutError(request["url"])
 
 
-def exponential_backoff(attempt: int, low: float = 2.0, high: float = 10.0) -> float:
-    """Seconds to wait after failed attempt ``attempt``: 2, 2, 4, 8, capped at 10."""
-    return min(high, max(low, 2.0 ** (attempt - 1)))
+def with_logged_answers(urls: DataFrame, log: DataFrame) -> DataFrame:
+    """``urls`` with the ``answers`` that ``logged_answer`` gives."""
+    answers = log.dropDuplicates(["url", "attempt"]).groupBy("url").agg(F.collect_list(F.struct("attempt", "status", "body")).alias("answers"))
+    return urls.join(answers, "url", "left")
 
 
-def fetch_urls(
+def is_json(body: str | None) -> bool:
+    try:
+        json.loads(body or "")
+        return True
+    except ValueError:
+        return False
+
+
+def waits(attempt: int) -> int:
+    """Seconds to wait before an attempt: none, 2, 2, 4, 8, and never more than 10."""
+    return 0 if attempt == 1 else min(10, max(2, 2 ** (attempt - 2)))
+
+
+def request_log(
     urls: DataFrame,
-    transport: Transport,
+    transport: Transport = http_get,
+    *,
     max_attempts: int = MAX_ATTEMPTS,
     timeout: float = 10.0,
-    backoff: Callable[[int], float] = exponential_backoff,
-    concurrency: int | None = None,
+    at_once: int = 10,
+    sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
-    """Fetch every distinct ``url`` of ``urls`` on the executors, with retries.
+    """Request every ``url`` until it succeeds or ``max_attempts`` are used up; one row per request.
 
-    ``concurrency`` repartitions the URL table first, which caps the number of tasks talking to
-    the API at once.
+    A request succeeds with status 200 and a JSON body, and its url is then left alone. ``urls`` should
+    hold each url once; at most ``at_once`` requests are open at a time. A task that is lost with its
+    executor makes its requests again.
     """
-    distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
-    if concurrency:
-        distinct = distinct.repartition(concurrency)
+
+    def attempts(request: dict) -> Iterator[tuple]:
+        for attempt in range(1, max_attempts + 1):
+            sleep(waits(attempt))
+            try:
+                status, body = transport({**request, "attempt": attempt}, timeout)
+            except Exception:
+                status, body = None, None
+            yield request["url"], attempt, waits(attempt), status, body
+            if status == HTTP_OK and is_json(body):
+                return
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(u, *_fetch_one(u, transport, max_attempts, timeout, backoff)) for u in batch["url"]]
-            yield pd.DataFrame(rows, columns=["url", "ok", "attempts", "payload", "last_status"]).astype(
-                {"attempts": "int32", "last_status": "Int32"}
-            )
+            for request in batch.to_dict("records"):
+                log = pd.DataFrame(list(attempts(request)), columns=["url", "attempt", "wait_seconds", "status", "body"])
+                yield log.astype({"status": "Int32"})
 
-    return distinct.mapInPandas(run, OUTCOME_SCHEMA)
+    return urls.where(F.col("url").isNotNull()).repartition(at_once).mapInPandas(run, LOG_SCHEMA)

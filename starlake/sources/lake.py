@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlake.functions import utc_date
+from starlake.functions import parse_json, utc_date
 from starlake.sources import fs
 
 LINES_SCHEMA = "source_file string, line_no int, line string"
@@ -54,8 +54,8 @@ def document_id(payload: F.Column) -> F.Column:
 
 
 def is_json_object(payload: F.Column) -> F.Column:
-    """Whether trimmed text parses as a JSON object."""
-    return F.coalesce(payload.startswith("{") & F.try_parse_json(payload).isNotNull(), F.lit(False))
+    """Whether trimmed text is one whole JSON object."""
+    return F.coalesce(payload.startswith("{") & parse_json(payload).isNotNull(), F.lit(False))
 
 
 def trimmed_lines(lines: DataFrame) -> DataFrame:
@@ -144,9 +144,9 @@ def read_lake_files(spark: SparkSession, root: str, paths: Iterable[str] | None
 def write_lake(spark: SparkSession, docs: DataFrame, root: str, run_time: dt.datetime, entities: Iterable[str]) -> list[str]:
     """Append documents ``(entity, payload)`` as JSON lines under each entity's run-date folder.
 
-    Text is written unchanged, one document per line. Spark's unique part-file names mean an
-    earlier file is never replaced, even by a write in the same second. An entity with no
-    documents gets no file. Returns the folders written to.
+    Text is written unchanged, one document per line, to a folder named after the run's epoch second.
+    Spark's unique part-file names mean an earlier file is never replaced, even by a write in the same
+    second. An entity with no documents gets no file. Returns the folders written to.
     """
     counts = {r["entity"]: r["n"] for r in docs.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).collect()}
     d = run_date(run_time)
@@ -155,7 +155,7 @@ def write_lake(spark: SparkSession, docs: DataFrame, root: str, run_time: dt.dat
     for entity in entities:
         if not counts.get(entity):
             continue
-        target = f"{root.rstrip('/')}/{entity}/{part}"
+        target = f"{root.rstrip('/')}/{entity}/{part}/extract_{int(run_time.timestamp())}"
         docs.where(F.col("entity") == entity).select("payload").write.mode("append").text(target)
         written.append(target)
     return written
