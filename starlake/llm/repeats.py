@@ -2,8 +2,11 @@
 
 Every string of ``length`` bytes holds an anchor: a short gram whose hash is the least among those in
 the string. Equal strings hold equal anchors at the same place, so only suffixes that start at anchors
-are compared, and only where a gram occurs twice. Such suffixes, sorted, are a part of the corpus's
-suffix array, whole for one gram. A stack scan over their common prefixes walks the tree of prefix
+are compared. A string around an anchor reaches at least half of its other bytes to the left or to the
+right, so anchors whose halves both occur only once are dropped by their hashes alone. Where all the
+surroundings that a string can reach occur twice, the whole of them goes, and only one such suffix is
+kept for others to be compared with. The suffixes that remain, sorted, are a part of the corpus's suffix
+array, whole for one gram. A stack scan over their common prefixes walks the tree of prefix
 intervals. Where two intervals join, the suffixes that also agree to the left of the anchor are next to
 each other in the order of what precedes them; these pairs give every occurrence its longest repeat.
 """
@@ -15,10 +18,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlake.llm.tables import saved
+from starlake.llm.tables import saved, split_by_keys
 from starlake.llm.words import mixed, powers, prefix_sums
 
 #: Bytes of an anchor's gram.
@@ -107,74 +110,91 @@ def longest_repeats(before: list[bytes], after: list[bytes], length: int) -> tup
     return left, right
 
 
-def _repeated_grams(texts: DataFrame, length: int) -> DataFrame:
-    """(key, grams): the grams at each text's anchors that occur at two places or more in the corpus."""
+def _anchor_table(texts: DataFrame, length: int) -> DataFrame:
+    """(key, at, gram, around, left, right): every anchor, with hashes of what is around it.
 
-    @F.pandas_udf("array<long>")
-    def grams(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for column in batches:
-            out = []
-            for text in column:
-                found, times = np.unique(anchors(text, length)[1], return_counts=True)
-                out.append(np.repeat(found, np.minimum(times, 2)).view(np.int64))
-            yield pd.Series(out, dtype=object)
-
-    own = saved(texts.select("key", F.explode(grams("text")).alias("gram")), "anchors")
-    twice = own.groupBy("gram").count().where("count > 1").select("gram")
-    return own.join(twice, "gram").groupBy("key").agg(F.collect_set("gram").alias("grams"))
-
-
-_SUFFIXES = "key long, start long, end long, gram long, before binary, after binary"
-
-
-def _suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """The suffixes at anchors with a repeated gram, cut to what strings of ``length`` bytes can reach.
-
-    Of equal suffixes with equal surroundings in one batch only two are kept; the others, surely
-    repeated, leave just their span, so a text copied a million times sends few rows on.
+    ``around`` covers all that a string of ``length`` bytes can reach; ``left`` and ``right`` the gram with half
+    of a string's other bytes before or after it, null at the edge of a text.
     """
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows, seen = [], {}
-            for key, text, wanted in zip(batch["key"], batch["text"], batch["grams"]):
-                at, grams = anchors(text, length)
-                keep = np.isin(grams.view(np.int64), wanted)
-                for p, gram in zip(at[keep].tolist(), grams[keep].view(np.int64).tolist()):
-                    before, after = text[max(0, p - length + GRAM) : p], text[p : p + length]
-                    times = seen[before, after] = seen.get((before, after), 0) + 1
-                    if len(before) + len(after) >= length:
-                        rows.append((key, p - len(before), p + len(after), *((gram, before[::-1], after) if times < 3 else (None, None, None))))
-            yield pd.DataFrame(rows, columns=["key", "start", "end", "gram", "before", "after"]).astype({"gram": "Int64"})
-
-    return texts.mapInPandas(cut, _SUFFIXES)
+    half = (length - GRAM) // 2
+
+    def hashes(text: bytes) -> list[tuple]:
+        at, grams = anchors(text, length)
+        if not len(at):
+            return []
+        sums, (_, down) = prefix_sums(np.frombuffer(text, np.uint8)), powers(len(text) + 1)
+        value = lambda start, end: mixed((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64)).view(np.int64).tolist()
+        first, last = np.maximum(at - (length - GRAM), 0), np.minimum(at + length, len(text))
+        around = mixed(np.array(value(first, last)).view(np.uint64) + (at - first).astype(np.uint64)).view(np.int64)
+        left, right = value(np.maximum(at - half, 0), at + GRAM), value(at, np.minimum(at + GRAM + half, len(text)))
+        left = [h if p >= half else None for h, p in zip(left, at.tolist())]
+        right = [h if p + GRAM + half <= len(text) else None for h, p in zip(right, at.tolist())]
+        return list(zip(at.tolist(), grams.view(np.int64).tolist(), around.tolist(), left, right))
+
+    @F.pandas_udf("array<struct<at: int, gram: long, around: long, left: long, right: long>>")
+    def find(column: pd.Series) -> pd.Series:
+        return pd.Series([hashes(t) for t in column], dtype=object)
+
+    return saved(texts.select("key", F.explode(find("text")).alias("x")).select("key", "x.*"), "anchors")
+
+
+def _compared(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of all anchors, (key, at) of those with wholly repeated surroundings, and of those to compare by text."""
+    halves = found.select("key", "at", "gram", "around", F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("left").alias("hash")), F.struct(F.lit(1).alias("side"), F.col("right").alias("hash")))).alias("half"))
+    halves = halves.where("half.hash is not null")
+    twice = saved(halves.groupBy("half").count().where("count > 1").select("half"), "repeated-halves")
+    halves, _ = split_by_keys(halves, F.col("half.hash"), twice.select("half.hash"))
+    # A row that occurs twice has each anchor twice under one key.
+    times = F.greatest(F.count_if(F.col("half.side") == 0), F.count_if(F.col("half.side") == 1))
+    near = saved(halves.join(twice, "half", "left_semi").groupBy("key", "at", "gram", "around").agg(times.alias("times")), "near-anchors")
+    whole = near.groupBy("around").agg(F.sum("times").alias("n"), F.min(F.struct("key", "at")).alias("first")).where("n > 1").select("around", "first")
+    judged = saved(near.join(whole, "around", "left").select("key", "at", "gram", "first"), "judged-anchors")
+    alone = judged.where("first is null").select("key", "at", "gram")
+    partners = judged.where("first = struct(key, at)").join(alone.select("gram").distinct(), "gram", "left_semi").select("key", "at", "gram")
+    return judged.where("first is not null").select("key", "at"), alone.union(partners)
+
+
+def _suffixes(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """(key, start, gram, before, after): the wanted suffixes, cut to what strings of ``length`` bytes can reach."""
+
+    @F.pandas_udf("array<struct<start: int, before: binary, after: binary>>")
+    def cut(texts: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([[(max(0, p - length + GRAM), t[max(0, p - length + GRAM) : p][::-1], t[p : p + length]) for p in at] for t, at in zip(texts, places)], dtype=object)
+
+    places = saved(wanted.groupBy("key").agg(F.collect_list(F.struct("at", "gram")).alias("x")), "suffix-places")
+    texts, _ = split_by_keys(texts, F.col("key.row"), places.select("key.row"))
+    # Repeated rows share a key and need only one of their suffixes: their surroundings are known to repeat.
+    cuts = F.arrays_zip(cut("text", "x.at").alias("cut"), F.col("x.gram").alias("gram"))
+    rows = texts.join(places, "key").select("key", F.explode(cuts).alias("x"))
+    return rows.select("key", "x.gram", "x.cut.*")
 
 
 def _repeats(suffixes: DataFrame, length: int) -> DataFrame:
     """(key, start, end): the longest repeat around each suffix's anchor."""
 
-    def settle(group: list[tuple]) -> Iterator[tuple[int, int, int]]:
+    def settle(group: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
         if len(group) > 1:
             left, right = longest_repeats([g[3] for g in group], [g[4] for g in group], length)
-            for (key, start, _, before, _), l, r in zip(group, left, right):
+            for (a, b, start, before, _), l, r in zip(group, left, right):
                 if r:
-                    yield key, start + len(before) - l, start + len(before) + r
+                    yield a, b, start + len(before) - l, start + len(before) + r
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["row", "text", "start", "end"]
         group: list[tuple] = []
         gram = None
         for batch in batches:
             out = []
-            for now, *row in zip(*(batch[c] for c in ("gram", "key", "start", "end", "before", "after"))):
+            for now, *row in zip(*(batch[c] for c in ("gram", "row", "text", "start", "before", "after"))):
                 if now != gram:
                     out += settle(group)
                     group, gram = [], now
                 group.append(tuple(row))
-            yield pd.DataFrame(out, columns=["key", "start", "end"])
-        yield pd.DataFrame(list(settle(group)), columns=["key", "start", "end"])
+            yield pd.DataFrame(out, columns=columns)
+        yield pd.DataFrame(list(settle(group)), columns=columns)
 
-    ordered = suffixes.where("gram is not null").repartition("gram").sortWithinPartitions("gram", "after")
-    return ordered.mapInPandas(scan, "key long, start long, end long").union(suffixes.where("gram is null").select("key", "start", "end"))
+    ordered = suffixes.select("gram", "key.*", "start", "before", "after").repartition("gram").sortWithinPartitions("gram", "after")
+    return ordered.mapInPandas(scan, "row long, text int, start int, end int").select(F.struct("row", "text").alias("key"), "start", "end")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, *, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
@@ -185,11 +205,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, *, id_col: str = "doc_id"
     removed) and kept, the remaining bytes, which may be cut inside a character; with ``carry`` also
     carried, a struct of these input columns. Null texts are empty. ``length`` must be over ``GRAM``.
     """
-    key: Column = F.xxhash64(id_col, text_col).alias("key")
+    key = F.struct(F.xxhash64(id_col, text_col).alias("row"), F.hash(text_col).alias("text")).alias("key")
     texts = docs.select(F.col(id_col), key, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), *([F.struct(*carry).alias("carried")] if carry else []))
     long_ones = texts.select("key", "text").where(F.octet_length("text") >= length)
-    suffixes = saved(_suffixes(long_ones.join(_repeated_grams(long_ones, length), "key"), length), "suffixes")
-    spans = _repeats(suffixes, length).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    repeated, wanted = _compared(_anchor_table(long_ones, length))
+    whole = repeated.select("key", F.greatest(F.col("at") - (length - GRAM), F.lit(0)).alias("start"), (F.col("at") + length).alias("end"))
+    found = whole.union(_repeats(_suffixes(long_ones, wanted, length), length))
+    spans = saved(found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -210,5 +232,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, *, id_col: str = "doc_id"
 
     cut = cut.asNondeterministic()  # or a caller's filter on the result would compute it a second time
     more = ["carried"] if carry else []
-    found = texts.join(spans, "key", "left").select(id_col, *more, F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "spans.start", "spans.end").alias("_cut"))
+    cut_ones, whole_ones = split_by_keys(texts, F.col("key.row"), spans.select("key.row"))
+    with_spans = cut_ones.join(spans, "key", "left").unionByName(whole_ones, allowMissingColumns=True)
+    found = with_spans.select(id_col, *more, F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "spans.start", "spans.end").alias("_cut"))
     return found.select(id_col, "n_bytes", "_cut.*", *more)

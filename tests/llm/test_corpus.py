@@ -43,15 +43,19 @@ def texts_of(docs):
     return {r.doc_id: r.text or "" for r in docs.select("doc_id", "text").collect()}
 
 
-def test_repeats_equal_brute_force(docs):
+@pytest.mark.parametrize("length", [250, 400])
+def test_repeats_equal_brute_force(spark, docs, length):
+    passages = [prose(70 + i, 200)[: length - 2 + i] for i in range(5)]  # some just too short to be cut
+    around = [f"{prose(100 + i, 5 + 9 * (i % 12))} {passages[i % 5][i % 3 :]}{'' if i % 4 else prose(200 + i, 60)}" for i in range(60)]
+    docs = docs.union(table(spark, around).withColumn("doc_id", F.col("doc_id") + 100))
     texts = {k: v.encode() for k, v in texts_of(docs).items()}
-    seen = Counter(t[i : i + 400] for t in texts.values() for i in range(len(t) - 399))
-    for row in repeats.remove_repeats(docs).collect():
+    seen = Counter(t[i : i + length] for t in texts.values() for i in range(len(t) - length + 1))
+    for row in repeats.remove_repeats(docs, length).collect():
         text = texts[row.doc_id]
         covered = np.zeros(len(text) + 1, bool)
-        for i in range(len(text) - 399):
-            if seen[text[i : i + 400]] > 1:
-                covered[i : i + 400] = True
+        for i in range(len(text) - length + 1):
+            if seen[text[i : i + length]] > 1:
+                covered[i : i + length] = True
         kept = bytes(b for b, c in zip(text, covered) if not c)
         runs = int((np.diff(np.concatenate([[0], covered.astype(int)])) == 1).sum())
         assert (row.n_bytes, row.n_removed, row.n_spans, hashlib.sha256(row.kept).digest()) == (len(text), int(covered.sum()), runs, hashlib.sha256(kept).digest())
