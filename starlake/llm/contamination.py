@@ -26,11 +26,19 @@ _FACTORS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 class ItemIndex:
-    """Short texts by size, ready to be found in long ones. Items of fewer than five words never match."""
+    """Short texts by size, ready to be found in long ones.
+
+    An item of fewer than five words has no shingle of that width: it is one shingle, of its own width.
+    """
 
     def __init__(self, ids: list[int], texts: list[bytes]):
         whole = [(i, np.unique(shingles([t])[0])) for i, t in zip(ids, texts) if len(t.split()) >= 5]
         self.ids, self.sets = [i for i, _ in whole], [s for _, s in whole]
+        self.short = []
+        for width in range(1, 5):
+            few = [(i, t) for i, t in zip(ids, texts) if len(t.split()) == width]
+            if few:
+                self.short.append((width, np.array([i for i, _ in few]), shingles([t for _, t in few], width)[0]))
         self.partitions = []
         for least in sorted({1 << len(s).bit_length() - 1 for s in self.sets}):
             members = np.array([k for k, s in enumerate(self.sets) if 1 << len(s).bit_length() - 1 == least])
@@ -64,6 +72,11 @@ class ItemIndex:
         """For each text the items of which it holds ``threshold`` or more of the shingles."""
         out: list[list[dict]] = [[] for _ in texts]
         for first, last in blocks(texts):
+            for width, ids, items in self.short:
+                found, of = shingles(texts[first:last], width)
+                for item, value in zip(ids.tolist(), items):
+                    for text in np.unique(of[found == value]).tolist():
+                        out[first + text].append({"item_id": item, "containment": 1.0})
             found, of = shingles(texts[first:last])
             pairs = [np.stack([of[at], item], 1) for at, item in self._alike(found)] if len(found) else []
             if not pairs:
@@ -79,8 +92,8 @@ class ItemIndex:
 def contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8, *, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(``id_col``, item_id, containment) for every document that holds an item.
 
-    containment is the share of the item's five-word shingles that occur in the document. Null texts
-    and items of fewer than five words match nothing; repeated items match each. Items are read in
+    containment is the share of the item's five-word shingles that occur in the document. An item of
+    fewer words must occur whole. Null and empty texts match nothing; repeated items match each. Items are read in
     passes of bounded size, so the searched set may be large; each pass reads all documents.
     """
     wanted = items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("text is not null")

@@ -118,13 +118,17 @@ class LanguageModel:
 def language_samples(docs: DataFrame, per_language: int = 100, chars: int = 25_000, *, text_col: str = "text", lang_col: str = "lang") -> dict[str, str]:
     """Labelled text to learn from: up to ``chars`` characters of each language from ``per_language`` documents.
 
-    Documents are chosen by a hash of their text. Each gives an equal share, taken from its start.
+    Documents are chosen by a hash of their text and share ``chars`` equally, so the fewer there are, the
+    more each gives.
     """
-    share = F.substring(text_col, 1, max(1, chars // per_language))
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(lang_col, F.xxhash64(text_col).alias("_h"), share.alias("_text"))
-    chosen = labelled.withColumn("_n", F.row_number().over(Window.partitionBy(lang_col).orderBy("_h"))).where(F.col("_n") <= per_language)
+    text = F.substring(text_col, 1, chars)
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(lang_col, F.xxhash64(text_col).alias("_h"), text.alias("_text"))
+    language = Window.partitionBy(lang_col)
+    chosen = labelled.withColumn("_n", F.row_number().over(language.orderBy("_h"))).where(F.col("_n") <= per_language)
+    share = F.greatest(F.lit(1), F.lit(chars) / F.count(F.lit(1)).over(language)).cast("int")
+    chosen = chosen.withColumn("_share", share).select(lang_col, F.substring("_text", F.lit(1), F.col("_share")).alias("_text"))
     samples: dict[str, list[str]] = {}
-    for lang, text in chosen.select(lang_col, "_text").collect():
+    for lang, text in chosen.collect():
         samples.setdefault(lang, []).append(text)
     return {k: " ".join(v) for k, v in samples.items()}
 

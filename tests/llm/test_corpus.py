@@ -280,3 +280,27 @@ def test_one_row_of_repeated_and_unnumbered_copies_is_kept(spark):
     kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
     assert Counter((r.doc_id, r.text[:60]) for r in kept.collect()) == Counter([(1, a[:60]), (None, b[:60]), (5, c[:60]), (6, d[:60]), (6, prose(9, 120)[:60])])
     assert corpus_pipeline.cut_repeats(spark, kept, "").count() == 5
+
+
+def test_short_items_are_found_whole(spark):
+    docs = table(spark, ["alpha beta gamma delta", "beta gamma", "beta  gamma\ndelta", "gamma beta", "beta", None, prose(1, 50) + " beta gamma delta"])
+    items = spark.createDataFrame([(1, "beta gamma delta"), (2, "beta"), (3, ""), (4, "beta x")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.contamination(docs, items).collect()}
+    assert found == {(0, 1), (2, 1), (6, 1), *((i, 2) for i in (0, 1, 2, 3, 4, 6))}
+
+
+def test_a_language_known_from_one_document_gives_all_its_text(spark):
+    texts = [prose(1, 400), *(prose(i, 400) for i in range(2, 12))]
+    docs = spark.createDataFrame([(t, "one" if i == 0 else "ten") for i, t in enumerate(texts)], "text string, lang string")
+    samples = language.language_samples(docs, per_language=10, chars=10_000)
+    assert samples["one"] == texts[0] and len(samples["ten"]) == 10 * 1000 + 9
+
+
+def test_contaminated_rows_go_whatever_their_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    item = prose(5, 30)
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"a {item} b"), (None, prose(6, 40)), (7, f"c {item}"), (7, prose(8, 40))]
+    kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(r.text for r in kept.collect()) == sorted([rows[1][1], rows[3][1]])
