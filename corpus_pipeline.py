@@ -15,6 +15,8 @@ from starlake.llm import contamination, language, packing, repeats, similarity
 from starlake.llm.tables import saved
 from starlake.sources.tables import read_table
 
+#: Bytes from which on a repeated passage is cut: about fifty short words.
+PASSAGE_BYTES = 250
 #: Documents that reach a Python process at once. Spark's default of 10,000 whole texts takes too much memory.
 TEXTS_AT_ONCE = "1000"
 
@@ -55,12 +57,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once; drop documents of which nothing is left.
+    """Cut passages of PASSAGE_BYTES or more that occur more than once; drop documents of which nothing is left.
 
     A character that a cut goes through is dropped, and n_chars follows the text.
     """
     bound_batches(spark)
-    cut = repeats.remove_repeats(docs, carry=docs.columns).where("n_removed = 0 or length(kept) > 0")
+    cut = repeats.remove_repeats(docs, PASSAGE_BYTES, carry=docs.columns).where("n_removed = 0 or length(kept) > 0")
     left = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("carried.text"))
     new = {"text": text, "n_chars": F.length(text).cast("long")}
@@ -70,8 +72,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     bound_batches(spark)
-    found = contamination.contamination(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))  # ids may repeat or be null
+    found = contamination.contamination(keyed, read_table(spark, data_dir, "benchmark"), id_col="_key").select("_key").distinct()
+    return keyed.join(found, "_key", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
