@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlake.llm import contamination, language, packing, repeats, similarity
-from starlake.llm.tables import saved
+from starlake.llm.tables import saved, split_by_keys
 from starlake.sources.tables import read_table
 
 #: Bytes from which on a repeated passage is cut: about fifty short words.
@@ -26,6 +26,12 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
 
 
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose ``_key`` is not among ``keys``; texts that surely stay are not shuffled."""
+    doubtful, rest = split_by_keys(rows, F.col("_key"), keys)
+    return doubtful.join(keys, "_key", "left_anti").unionByName(rest)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language that the labelled ones know: null texts and those without a letter.
 
@@ -53,7 +59,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     alike = saved(classes.join(rows.select("_key", "doc_id"), "_key"), "alike")
     first = alike.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first"))
     copies = alike.join(first, "class_id").where("_key != first._key").select("_key")
-    return rows.join(copies, "_key", "left_anti").select(*docs.columns)
+    return without(rows, saved(copies, "copies")).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -74,7 +80,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     bound_batches(spark)
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))  # ids may repeat or be null
     found = contamination.contamination(keyed, read_table(spark, data_dir, "benchmark"), id_col="_key").select("_key").distinct()
-    return keyed.join(found, "_key", "left_anti").select(*docs.columns)
+    return without(keyed, saved(found, "contaminated")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
