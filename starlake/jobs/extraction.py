@@ -19,6 +19,7 @@ from starlake.plans.contracts import check_by_entity, check_entity, document_fau
 from starlake.session import scratch_dir
 from starlake.sources import listing
 from starlake.sources.fetch import fetch_outcomes, logged_answer, request_log, with_logged_answers
+from starlake.sources.lake import write_lake
 from starlake.sources.tables import ENTITIES, read_input_ledger, read_table
 
 RUN_TIME = dt.datetime(2024, 6, 30, 6, 0, tzinfo=dt.timezone.utc)
@@ -58,9 +59,19 @@ def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _outcomes(spark, data_dir)
 
 
+def _judged(spark: SparkSession, checked: DataFrame) -> DataFrame:
+    """Judged documents, stored once; valid ones are landed in a lake, rejected ones set aside with the rules they break."""
+    root = scratch_dir(spark, "contracts")
+    checked.write.parquet(f"{root}/judged")
+    judged = spark.read.parquet(f"{root}/judged")
+    write_lake(spark, judged.where("valid").select("entity", "payload"), f"{root}/lake", RUN_TIME, ENTITIES)
+    extraction.set_aside(judged.where("not valid").select("entity", "url", "payload", "violations"), root, "documents")
+    return judged
+
+
 def _contract(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     docs = _fetched_docs(spark, data_dir).where(F.col("entity") == entity)
-    return check_entity(docs, entity).select("url", "valid")
+    return _judged(spark, check_entity(docs, entity)).select("url", "valid")
 
 
 def contract_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +91,7 @@ def contract_trait(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity of every fetched document under its entity's contract."""
-    return check_by_entity(_fetched_docs(spark, data_dir)).select("url", "entity", "valid")
+    return _judged(spark, check_by_entity(_fetched_docs(spark, data_dir))).select("url", "entity", "valid")
 
 
 def contract_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +111,9 @@ def _item_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category and trait links to ids not loaded yet, one URL per id."""
-    requests, _bad = extraction.discover_dependencies(_item_documents(spark, data_dir), _ledgers(spark, data_dir))
+    """Category and trait links to ids not loaded yet, one URL per id; links without a numeric id are set aside."""
+    requests, bad = extraction.discover_dependencies(_item_documents(spark, data_dir), _ledgers(spark, data_dir))
+    extraction.set_aside(bad, scratch_dir(spark, "discover"), "links")
     return requests
 
 

@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from starlake.plans import loading
 from starlake.plans.contracts import check_by_entity
 from starlake.plans.warehouse import Warehouse
 from starlake.session import scratch_dir
-from starlake.sources import lake
+from starlake.sources import fs, lake
 from starlake.sources.tables import ENTITIES, ledger_name, read_input_ledger, read_table, table_path
 
+log = logging.getLogger(__name__)
+
 LOAD_TIME = dt.datetime(2024, 7, 1, 3, 0, tzinfo=dt.timezone.utc)
 # The date range read by the partition-pruned scan.
 RANGE_ENTITY = "item"
@@ -26,6 +29,9 @@ RANGE_FIRST, RANGE_LAST = dt.date(2024, 6, 21), dt.date(2024, 6, 25)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    if not fs.exists(spark, table_path(data_dir, "lake_lines")):
+        log.warning("there is no lake in %s; nothing will be loaded", data_dir)
+        return spark.createDataFrame([], lake.LINES_SCHEMA)
     return read_table(spark, data_dir, "lake_lines")
 
 

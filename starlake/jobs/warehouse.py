@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlake.jobs.lake import input_warehouse
 from starlake.plans import checks, marts, matchups, reports, staging
+from starlake.plans.warehouse import AGGREGATE_SOURCES
 from starlake.sources.tables import read_input_ledger
 
 
@@ -20,6 +22,12 @@ def _full_marts(spark: SparkSession, data_dir: str) -> marts.Marts:
     )
 
 
+def _stored(spark: SparkSession, data_dir: str, name: str, *sources: str) -> DataFrame:
+    wh = input_warehouse(spark, data_dir, name)
+    wh.full_build(wh.ledgers(), only=[*sources, name])
+    return wh.mart(name)
+
+
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest item ledger row per id, four envelope columns unchanged."""
     return staging.latest_versions(_item_ledger(spark, data_dir))
@@ -41,55 +49,55 @@ def stg_trait(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item dimension, full build."""
-    return marts.dim_item(stg_item(spark, data_dir))
+    """Item dimension, built in full and stored as a table."""
+    return _stored(spark, data_dir, "dim_item")
 
 
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category dimension, full build."""
-    return marts.dim_category(stg_category(spark, data_dir))
+    """Category dimension, built in full and stored as a table."""
+    return _stored(spark, data_dir, "dim_category")
 
 
 def dim_trait(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trait dimension, full build."""
-    return marts.dim_trait(stg_trait(spark, data_dir))
+    """Trait dimension, built in full and stored as a table."""
+    return _stored(spark, data_dir, "dim_trait")
 
 
 def fact_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stats fact, full build."""
-    return marts.fact_item_stats(stg_item(spark, data_dir))
+    """Stats fact, built in full and stored as a table."""
+    return _stored(spark, data_dir, "fact_item_stats")
 
 
 def bridge_item_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item-category bridge, full build."""
-    return marts.bridge_item_category(stg_item(spark, data_dir))
+    """Item-category bridge, built in full and stored as a table."""
+    return _stored(spark, data_dir, "bridge_item_category")
 
 
 def bridge_item_trait(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item-trait bridge, full build."""
-    return marts.bridge_item_trait(stg_item(spark, data_dir))
+    """Item-trait bridge, built in full and stored as a table."""
+    return _stored(spark, data_dir, "bridge_item_trait")
 
 
 def agg_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-category profile, full build."""
-    return _full_marts(spark, data_dir).agg_category_stats
+    """Per-category profile, built in full and stored as a table with the marts that it reads."""
+    return _stored(spark, data_dir, "agg_category_stats", *sorted(AGGREGATE_SOURCES))
 
 
 def trait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-trait counts of linked and hidden-linked items."""
     stg = stg_item(spark, data_dir)
-    return marts.trait_profile(dim_trait(spark, data_dir), marts.bridge_item_trait(stg))
+    return marts.trait_profile(marts.dim_trait(stg_trait(spark, data_dir)), marts.bridge_item_trait(stg))
 
 
 def item_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage multiplier of each attacking category against each item."""
     categories = staging.latest_versions(read_input_ledger(spark, data_dir, "category"))
-    return matchups.item_matchups(bridge_item_category(spark, data_dir), categories)
+    return matchups.item_matchups(marts.bridge_item_category(stg_item(spark, data_dir)), categories)
 
 
 def report_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category with the highest average attack."""
-    return reports.report_top_category(agg_category_stats(spark, data_dir))
+    return reports.report_top_category(_full_marts(spark, data_dir).agg_category_stats)
 
 
 def report_heaviest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +114,7 @@ def report_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five categories of the aggregate by average attack."""
-    return reports.top_k_report(agg_category_stats(spark, data_dir), "avg_attack", "category_name", 5)
+    return reports.top_k_report(_full_marts(spark, data_dir).agg_category_stats, "avg_attack", "category_name", 5)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +134,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with a stat outside 1..255."""
-    return checks.check_bounds(fact_item_stats(spark, data_dir))
+    return checks.check_bounds(marts.fact_item_stats(stg_item(spark, data_dir)))
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:

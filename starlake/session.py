@@ -44,7 +44,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
     local = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local.rstrip("/")
 
 

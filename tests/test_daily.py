@@ -9,7 +9,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starlake import session
 from starlake.functions import date_partition, parse_json
+from starlake.jobs import extraction, lake, warehouse
 from starlake.operators.incremental import replace_keys
 from starlake.plans.contracts import document_faults
 from starlake.plans.extraction import request_report, run_extraction
@@ -154,3 +156,18 @@ def test_null_is_a_key_when_rows_are_replaced(spark):
 @pytest.mark.parametrize(("time", "expected"), [("2024-02-29 23:59:59", "year=2024/month=02/day=29"), ("1969-12-31 00:00:00", "year=1969/month=12/day=31")])
 def test_date_partition(spark, time, expected):
     assert spark.range(1).select(date_partition(F.lit(time).cast("timestamp"))).first()[0] == expected
+
+
+def test_jobs_store_what_they_build_and_reject(spark, tmp_path, monkeypatch):
+    for entity, ledger in golden.ledgers(spark).items():
+        ledger.write.parquet(f"{tmp_path}/{entity}_ledger.parquet")
+    log = [(f"{golden.API}/item/8/", 1, 200, '{"id": 8}'), (f"{golden.API}/trait/1/", 1, 200, json.dumps(golden.trait_doc(1, "grit")))]
+    spark.createDataFrame(log, "url string, attempt int, status int, body string").write.parquet(f"{tmp_path}/fetch_responses.parquet")
+    root = f"{tmp_path}/shared"
+    monkeypatch.setattr(session, "checkpoint_root", lambda spark: root)
+    assert {r.url[-7:]: r.valid for r in extraction.contract_split(spark, str(tmp_path)).collect()} == {"item/8/": False, "rait/1/": True}
+    assert warehouse.agg_category_stats(spark, str(tmp_path)).count() == 5
+    assert lake.raw_delta_load(spark, str(tmp_path)).count() == 0  # no lake: a warning only
+    (rejected,) = spark.read.parquet(f"{root}/starlake/contracts-*/quarantine/documents").collect()
+    assert rejected.payload == '{"id": 8}' and rejected.violations
+    assert spark.read.parquet(f"{root}/starlake/agg_category_stats-*/tables/dim_category/v=1").count() == 5
