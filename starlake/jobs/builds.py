@@ -26,7 +26,10 @@ def first_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mart row of a warehouse that starts without ledgers and marts and loads the whole lake."""
     wh = Warehouse(spark, scratch_dir(spark, "first-build"))
     wh.update(read_table(spark, data_dir, "lake_lines"), LOAD_TIME)
-    return all_rows(wh.marts())
+    rows = all_rows(wh.marts())
+    figures = rows.columns.index("total_items")  # the load time stands between the marts' own columns and the aggregate's
+    before, after = ([c for c in part if c != "ingested_at"] for part in (rows.columns[:figures], rows.columns[figures:]))
+    return rows.select(*before, "ingested_at", *after)
 
 
 def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
