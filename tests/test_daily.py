@@ -19,7 +19,7 @@ from starlake.plans.fields import payload_fields
 from starlake.plans.marts import Marts
 from starlake.plans.store import TableStore
 from starlake.plans.warehouse import Warehouse
-from starlake.sources.fetch import fetch_outcomes, logged_answer, request_log, waits, with_logged_answers
+from starlake.sources.fetch import logged_answer, request_log, waits, with_logged_answers
 from starlake.sources.lake import read_lake_files
 from starlake.sources.tables import LEDGER_SCHEMA
 from starlake.streaming.warehouse_stream import rebuild_aggregate, start_marts
