@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starlake.jobs.lake import LOAD_TIME, _lines, input_warehouse
 from starlake.operators.incremental import upsert
-from starlake.plans import staging
+from starlake.plans import checks, staging
 from starlake.plans.store import TableStore
 from starlake.plans.warehouse import MART_NAMES, Warehouse
 from starlake.session import scratch_dir
@@ -143,6 +143,20 @@ def incremental_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.update(_lines(spark, data_dir), LOAD_TIME)
 
 
+def check_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values whose data-check failures a build on top of a full build brought, changed or cured."""
+    wh = started_warehouse(spark, data_dir, "check-changes")
+    before = wh.marts()
+    wh.load(_lines(spark, data_dir), LOAD_TIME)
+    wh.refresh(wh.ledgers())
+    return checks.failure_changes(before, wh.marts())
+
+
+def reload_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows removed and added because lake files were rewritten after their load; the marts follow."""
+    return started_warehouse(spark, data_dir, "reload").reload_changed(_lines(spark, data_dir), LOAD_TIME)
+
+
 TABLES = tuple(f"{e}_ledger" for e in ENTITIES) + MART_NAMES
 
 

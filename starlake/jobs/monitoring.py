@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlake.plans import approximate, closure, fields, history, marts, monitoring, staging
+from starlake.plans import approximate, category_history, closure, fields, history, marts, monitoring, staging
 from starlake.sources.listing import listing_urls
 from starlake.sources.tables import ENTITIES, read_input_ledger, read_table
 
@@ -70,6 +70,11 @@ def item_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.item_versions(read_input_ledger(spark, data_dir, "item"))
 
 
+def category_stats_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member count and average stats of each category at the end of every month with a load."""
+    return category_history.category_stats_history(read_input_ledger(spark, data_dir, "item"), read_input_ledger(spark, data_dir, "category"))
+
+
 def link_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities reachable from the listing through document links, with their depth."""
     from starlake.session import checkpoint_root

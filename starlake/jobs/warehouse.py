@@ -95,6 +95,13 @@ def item_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchups.item_matchups(marts.bridge_item_category(stg_item(spark, data_dir)), categories)
 
 
+def best_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five items that hit each item hardest."""
+    stg = stg_item(spark, data_dir)
+    categories = staging.latest_versions(read_input_ledger(spark, data_dir, "category"))
+    return matchups.best_counters(marts.dim_item(stg), marts.fact_item_stats(stg), marts.bridge_item_category(stg), categories)
+
+
 def report_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category with the highest average attack."""
     return reports.report_top_category(_full_marts(spark, data_dir).agg_category_stats)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlake.operators import quality
 from starlake.plans.marts import STAT_FIELDS
@@ -71,5 +73,25 @@ def quality_suite(spark: SparkSession, marts: Mapping[str, DataFrame]) -> DataFr
     return quality.suite(spark, marts, UNIQUE_TESTS, NOT_NULL_TESTS, RELATIONSHIP_TESTS, BOUNDS_TESTS)
 
 
+def failing_values(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Every value that fails a check and its rows: ``(table_name, column_name, check_name, value, n)``.
+
+    The value is NULL for a not-null check and the item id for the stat bounds.
+    """
+    nulls = check_not_null(marts).where("failures > 0").withColumnsRenamed({"failures": "n"}).withColumn("value", F.lit(None).cast("string"))
+    bounds = check_bounds(marts["fact_item_stats"]).groupBy(F.col("item_id").cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    bounds = bounds.select(F.lit("fact_item_stats").alias("table_name"), F.lit("*").alias("column_name"), "value", "n")
+    found = {quality.UNIQUE: check_unique(marts), quality.NOT_NULL: nulls, quality.RELATIONSHIPS: check_relationships(marts), BOUNDS_TESTS[0][0]: bounds}
+    return reduce(DataFrame.unionByName, (rows.withColumn("check_name", F.lit(name)) for name, rows in found.items()))
+
+
+def failure_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """Values whose failures differ between two states of the marts, with ``n_before`` and ``n_after`` (0: sound)."""
+    sides = failing_values(before).withColumn("late", F.lit(0)).unionByName(failing_values(after).withColumn("late", F.lit(1)))
+    count = lambda late: F.sum(F.when(F.col("late") == late, F.col("n")).otherwise(0)).cast("bigint")
+    counted = sides.groupBy("table_name", "column_name", "check_name", "value").agg(count(0).alias("n_before"), count(1).alias("n_after"))
+    return counted.where("n_before <> n_after")
+
+
 class QualityCheckFailed(RuntimeError):
     """Raised by a build when any data check fails; the tables written before stay."""

@@ -43,7 +43,7 @@ def dim_trait(stg_trait: DataFrame) -> DataFrame:
     return stg_trait.select("trait_id", "trait_name", "is_main_series", "ingested_at")
 
 
-def _stat_sum(stats: Column, name: str) -> Column:
+def stat_sum(stats: Column, name: str) -> Column:
     """Sum of ``base_stat`` over elements named exactly ``name``; 0 when there is none."""
     return F.aggregate(
         stats,
@@ -60,7 +60,7 @@ def fact_item_stats(stg_item: DataFrame) -> DataFrame:
     with_stats = stg_item.where(F.size("stats") > 0)
     return with_stats.select(
         "item_id",
-        *[_stat_sum(F.col("stats"), name).alias(column) for name, column in STAT_COLUMNS],
+        *[stat_sum(F.col("stats"), name).alias(column) for name, column in STAT_COLUMNS],
         "ingested_at",
     )
 

@@ -25,9 +25,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlake.operators.incremental import high_water_marks, replace_children, upsert
-from starlake.plans import checks, marts, staging
+from starlake.operators.incremental import high_water_marks, replace_children, replace_keys, upsert
+from starlake.plans import checks, marts, repair, staging
 from starlake.plans.loading import delta_rows
+from starlake.plans.store import TableStore
 from starlake.sources.tables import ENTITIES, read_ledger
 
 
@@ -56,18 +57,18 @@ DIMENSIONS = {"item": ("dim_item", "item_id"), "category": ("dim_category", "cat
 AGGREGATE = "agg_category_stats"
 AGGREGATE_SOURCES = {"dim_category", "bridge_item_category", "fact_item_stats"}
 MART_NAMES = tuple(marts.Marts.NAMES)
+CORRECTIONS = "ledger_corrections"
 
 
 class Warehouse:
     """Ledgers and marts under one root folder.
 
     ``base_ledgers`` maps an entity to an existing ledger table (read-only, may be absent); loads
-    append to ``<root>/ledgers/entity=<entity>``, and an entity's ledger is the union of both.
+    append to ``<root>/ledgers/entity=<entity>``, and an entity's ledger is the union of both, with the
+    corrections of files that were reloaded.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_ledgers: dict[str, str] | None = None):
-        from starlake.plans.store import TableStore
-
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_ledgers = dict(base_ledgers or {})
@@ -79,7 +80,10 @@ class Warehouse:
 
     def ledger(self, entity: str) -> DataFrame:
         paths = [p for p in (self.base_ledgers.get(entity), f"{self.appended_root}/entity={entity}") if p]
-        return read_ledger(self.spark, paths)
+        rows = read_ledger(self.spark, paths)
+        if not self.store.exists(CORRECTIONS):
+            return rows
+        return repair.corrected(rows, self.store.read(CORRECTIONS).where(F.col("entity") == entity))
 
     def ledgers(self) -> dict[str, DataFrame]:
         return {e: self.ledger(e) for e in ENTITIES}
@@ -103,6 +107,33 @@ class Warehouse:
             bad.write.mode("append").parquet(f"{self.quarantine_root}/files")
         return rows
 
+    def reload_changed(self, lines: DataFrame, corrected_at: dt.datetime) -> DataFrame:
+        """Correct ledgers and marts where lake files were rewritten after their load; return the changed ledger rows.
+
+        Changed files with a malformed line are recorded under the quarantine folder, and their rows stay.
+        Only the ids of changed rows are built again in the marts, each from its newest version, so rows
+        behind a mart's high-water mark count too. A second run finds nothing to correct.
+        """
+        ledgers = self.ledgers()
+        files = self.store.write("changed_files", repair.changed_files(lines, ledgers))
+        bad = files.where("has_malformed").withColumn("quarantined_at", F.lit(corrected_at))
+        if not bad.isEmpty():
+            bad.select("entity", "source_file", "n_lines", "has_malformed", "quarantined_at").write.mode("append").parquet(f"{self.quarantine_root}/files")
+        rows = self.store.write("last_correction", repair.file_corrections(lines, ledgers, files.where("not has_malformed"), corrected_at))
+        changes = rows.where("change is not null")
+        entities = [r.entity for r in changes.select("entity").distinct().collect()]
+        if entities:
+            self.store.write(CORRECTIONS, repair.merge_corrections(self.store.read(CORRECTIONS), rows) if self.store.exists(CORRECTIONS) else rows)
+        for entity in entities:
+            ids = changes.where(F.col("entity") == entity).select("id").distinct()
+            ledger = self.ledger(entity)
+            touched = ledger.join(ids.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+            versions = self.store.write(f"corrected_{entity}", staging.latest_versions(touched))
+            replace_versions(self.store, entity, versions, ids)
+        if entities:
+            self.rebuild_aggregate()
+        return changes.select("change", "entity", *repair.LEDGER_COLUMNS)
+
     # marts -------------------------------------------------------------------------------------
 
     def mart(self, name: str) -> DataFrame:
@@ -241,6 +272,19 @@ class Warehouse:
         return failed, set()
 
 
+def replace_versions(store: TableStore, entity: str, versions: DataFrame, ids: DataFrame) -> None:
+    """Replace what the marts of an entity hold of ``ids`` by rows made of their newest ledger ``versions``."""
+    if entity == "item":
+        staged = staging.parse_item(versions)
+        models = {name: (mart.model(staged), "item_id") for name, mart in ITEM_MARTS.items()}
+    else:
+        models = {name: (model(stage(versions)), keys[0]) for name, (of, stage, model, keys) in LOOKUP_MARTS.items() if of == entity}
+    for name, (rows, key) in models.items():
+        if store.exists(name):
+            rows = replace_keys(store.read(name), rows, ids.select(F.col("id").alias(key)), key)
+        store.write(name, rows)
+
+
 def raise_on_failure(results: DataFrame) -> DataFrame:
     """Raise ``QualityCheckFailed`` when any check failed; otherwise return the results."""
     failed = results.where(~F.col("passed")).select("table_name", "column_name", "check_name", "failures").collect()

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starlake.operators.incremental import replace_keys
 from starlake.plans import marts, staging
 from starlake.plans.store import TableStore
-from starlake.plans.warehouse import AGGREGATE, ITEM_MARTS
+from starlake.plans.warehouse import AGGREGATE, replace_versions
 from starlake.sources.tables import LEDGER_SCHEMA
 from starlake.streaming.upsert_stream import parquet_table_stream
 
@@ -32,21 +31,9 @@ class MartSink:
         self.store = store
         self.entity = entity
 
-    def models(self, versions: DataFrame) -> dict[str, tuple[DataFrame, str]]:
-        """Rows of each mart for these versions, with the column that names the id."""
-        if self.entity == "item":
-            staged = staging.parse_item(versions)
-            return {name: (mart.model(staged), "item_id") for name, mart in ITEM_MARTS.items()}
-        if self.entity == "category":
-            return {"dim_category": (marts.dim_category(staging.stg_category(versions)), "category_id")}
-        return {"dim_trait": (marts.dim_trait(staging.stg_trait(versions)), "trait_id")}
-
     def __call__(self, versions: DataFrame, batch_id: int) -> None:
         versions = self.store.write(f"changed_{self.entity}", versions)
-        for name, (rows, key) in self.models(versions).items():
-            if self.store.exists(name):
-                rows = replace_keys(self.store.read(name), rows, versions.select(F.col("id").alias(key)), key)
-            self.store.write(name, rows)
+        replace_versions(self.store, self.entity, versions, versions.select("id"))
 
 
 def start_marts(spark: SparkSession, ledger_path: str, store: TableStore, entity: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
