@@ -68,7 +68,11 @@ def _as_number(df: DataFrame, name: str, kind: str, shared: dict[str, int]) -> C
 
 
 def quantile_steps(df: DataFrame, dimensions: list[str], bits: int = BITS) -> list[Column]:
-    """Each dimension's step, 0 to 2 ** bits - 1, by quantiles over all rows; null is step 0."""
+    """Each dimension's step, 0 to 2 ** bits - 1, by quantiles over all rows; null is step 0.
+
+    The steps of a dimension with few values lie apart over the whole range, so that they steer the coarse
+    levels of the curve as those of any other dimension do.
+    """
     kinds = dict(df.select(*dimensions).dtypes)
     texts = [d for d in dimensions if kinds[d] == "string"]
     shared = {}
@@ -80,11 +84,12 @@ def quantile_steps(df: DataFrame, dimensions: list[str], bits: int = BITS) -> li
             shared[d] = next((j for j, (x, y) in enumerate(zip(a, z)) if x != y), min(len(a), len(z)))
     numbers = [_as_number(df, d, kinds[d], shared) for d in dimensions]
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*(F.percentile_approx(x, shares, 10_000).alias(f"q{i}") for i, x in enumerate(numbers))).first()
+    cuts = df.agg(*(F.percentile_approx(x, [*shares, 1.0], 10_000).alias(f"q{i}") for i, x in enumerate(numbers))).first()
     steps = []
     for x, found in zip(numbers, cuts):
-        above = [(x > F.lit(cut)).cast("int") for cut in sorted(set(found or []))]
-        steps.append(F.coalesce(reduce(lambda a, b: a + b, above, F.lit(0)), F.lit(0)))
+        below = sorted({cut for cut in found or [] if cut < found[-1]})
+        passed = reduce(lambda a, b: a + b, [(x > F.lit(cut)).cast("int") for cut in below], F.lit(0))
+        steps.append(F.coalesce(F.floor(passed * ((1 << bits) - 1) / max(len(below), 1)).cast("int"), F.lit(0)))
     return steps
 
 

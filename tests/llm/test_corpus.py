@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -183,6 +185,20 @@ def test_shards_are_even_and_neighbours_on_the_curve_touch(spark, docs):
     assert all(sum(abs(a[i] - b[i]) for i in range(3)) == 1 for a, b in zip(walk, walk[1:]))
 
 
+def test_filters_on_metadata_skip_shards(spark):
+    pick = random.Random(3)
+    rows = [(i, "x" * (i % 7), pick.choice(["aa", "bb", "cc", "dd"]), f"src{pick.randrange(20)}", pick.randrange(10_000)) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r for r in hilbert.hilbert_shards(docs, ["lang", "source", "n_chars"], 16).collect()}
+    assert all((found[i].size, found[i].text_crc32) == (len(text) + 1, zlib.crc32(text.encode())) for i, text, *_ in rows)
+    for value in (lambda r: r[2], lambda r: r[3], lambda r: r[4] // 1000):
+        shards = {}
+        for r in rows:
+            shards.setdefault(value(r), set()).add(found[r[0]].shard)
+        read = [len(s) for s in shards.values()]
+        assert sum(read) / len(read) <= 9 and max(read) <= 12  # a range astride a border of the curve's squares touches more
+
+
 def test_languages_and_texts_without_letters(spark):
     vocabulary = {"aa": "lorim bastu kelwa nodri", "bb": "xyqua fjord wizth pyckx"}
     write = lambda lang, seed, n: " ".join(random.Random(seed).choices(vocabulary[lang].split(), k=n))
@@ -216,11 +232,20 @@ def test_toxic_sentence_is_located(spark):
     assert [r.predicted for r in rows] == [1, 0, 0, 0] and rows[0].toxic_sentences == [2]
 
 
-def test_license_notices(spark):
-    texts = [f"{prose(i, 30)} {t}. {prose(i + 50, 30)}" for i, t in enumerate(licenses.NOTICES.values())] + ODD
-    found = {(r.doc_id, r.notice) for r in licenses.license_notices(table(spark, texts), licenses.notices(spark)).collect()}
-    assert {(i, n) for i, n in enumerate(licenses.NOTICES)} <= found
-    assert max(i for i, _ in found) < len(licenses.NOTICES)
+def test_license_notices_equal_a_comparison_with_every_notice(spark):
+    library = licenses.standard_notices() | {"three words": "All rights reserved.", "no words": "...", "null": None}
+    plain = lambda text: re.sub(r"[^\w\s]+(?=\s|$)", "", (text or "").lower()).split()
+    runs = lambda words, n: {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+    texts = [f"{prose(i, 30)} {t}. {prose(i + 50, 30)}" for i, t in enumerate(library.values())] + ODD
+    texts += [prose(99, 9) + " " + " ".join(library["ISC-text"].split()[: -n]) for n in (5, 40)]  # enough of the license, and too little
+    expected = set()
+    for name, notice in library.items():
+        width = min(5, len(plain(notice)))
+        own = runs(plain(notice), width) if width else set()
+        expected |= {(i, name) for i, text in enumerate(texts) if own and len(own & runs(plain(text), width)) >= 0.8 * len(own)}
+    templates = spark.createDataFrame(list(library.items()), "notice string, text string")
+    found = {(r.doc_id, r.notice) for r in licenses.license_notices(table(spark, texts), templates).collect()}
+    assert found == expected and {(i, n) for i, n in enumerate(library) if n not in ("no words", "null")} <= found
 
 
 def test_quality_figures_and_verdicts(docs):
