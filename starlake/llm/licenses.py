@@ -86,12 +86,15 @@ def license_notices(docs: DataFrame, templates: DataFrame, threshold: float = 0.
     short, long_ones = ([x for r in index if r["short"] == s and r["n"] >= SHINGLE_WORDS for x in r["keys"]] for s in (True, False))
     brief = {n: [x for r in index if r["n"] == n for x in r["keys"]] for n in sorted({r["n"] for r in index}) if n < SHINGLE_WORDS}
 
+    def among(hashes: Column, known: list[int]) -> Column:
+        return F.filter(hashes, lambda x: x.isin(known))
+
     def shingles(words: Column) -> Column:
-        found = [F.filter(window_hashes(words, n), lambda x, own=own: x.isin(own)) for n, own in brief.items()]
+        found = [among(window_hashes(words, n), own) for n, own in brief.items()]
         return F.struct(window_hashes(words, SHINGLE_WORDS).alias("run"), F.concat(F.array().cast("array<bigint>"), *found).alias("brief"))
 
     def retrieve(text: Column) -> Column:
-        hits = F.concat(F.filter(text["run"], lambda x: x.isin(short)), F.filter(_bands(text["run"], STRIDE), lambda x: x.isin(long_ones)), text["brief"])
+        hits = F.concat(among(text["run"], short), among(_bands(text["run"], STRIDE), long_ones), text["brief"])
         return F.struct(F.concat(text["run"], text["brief"]).alias("hashes"), F.array_distinct(hits).alias("keys"))
 
     found = docs.select(F.col(id_col), let(let(plain_words(F.coalesce(text_col, F.lit(""))), shingles), retrieve).alias("f")).where("size(f.keys) > 0")
