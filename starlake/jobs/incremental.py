@@ -91,6 +91,22 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write("items", upsert(target, batch, ["id"]))
 
 
+def bucketed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a refresh by the newest item load rewrites of an item dimension in 64 buckets, one row for each bucket."""
+    ledger = read_input_ledger(spark, data_dir, "item")
+    wh = Warehouse(spark, scratch_dir(spark, "buckets"), buckets=64)
+    newest = ledger.agg(F.max("loaded_at")).first()[0]
+    wh.full_build({"item": ledger.where(F.col("loaded_at") < F.lit(newest))}, only=["dim_item"])
+    before = wh.store.bucket_folders("dim_item")
+    wh.refresh({"item": ledger}, only=["dim_item"])
+    after = wh.store.bucket_folders("dim_item")
+    buckets = spark.createDataFrame([(b, after[b] != before[b]) for b in sorted(after)], "bucket int, rewritten boolean")
+    bucket = F.regexp_extract(F.col("_metadata.file_path"), "_bucket=([0-9]+)", 1).cast("int").alias("bucket")
+    changed = F.count_if(F.col("ingested_at") == F.lit(newest)).alias("n_changed")
+    counts = wh.mart("dim_item").select(bucket, "ingested_at").groupBy("bucket").agg(F.count(F.lit(1)).alias("n_rows"), changed)
+    return buckets.join(counts, "bucket", "left").fillna(0, ["n_rows", "n_changed"]).select("bucket", "n_rows", "n_changed", "rewritten")
+
+
 def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids whose incrementally refreshed dimension rows differ from a full rebuild."""
     incremental = dim_item_incremental(spark, data_dir)

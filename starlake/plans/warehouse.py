@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from starlake.operators.incremental import high_water_marks, replace_children, replace_keys, upsert
 from starlake.plans import checks, marts, repair, staging
 from starlake.plans.loading import delta_rows
-from starlake.plans.store import TableStore
+from starlake.plans.store import BucketStore, TableStore
 from starlake.sources.tables import ENTITIES, read_ledger
 
 
@@ -57,6 +57,8 @@ DIMENSIONS = {"item": ("dim_item", "item_id"), "category": ("dim_category", "cat
 AGGREGATE = "agg_category_stats"
 AGGREGATE_SOURCES = {"dim_category", "bridge_item_category", "fact_item_stats"}
 MART_NAMES = tuple(marts.Marts.NAMES)
+#: The column whose hash places a mart's rows where marts are stored in buckets.
+BUCKET_KEYS = {name: mart.keys[0] for name, mart in ITEM_MARTS.items()} | {name: keys[0] for name, (*_, keys) in LOOKUP_MARTS.items()}
 CORRECTIONS = "ledger_corrections"
 
 
@@ -65,14 +67,16 @@ class Warehouse:
 
     ``base_ledgers`` maps an entity to an existing ledger table (read-only, may be absent); loads
     append to ``<root>/ledgers/entity=<entity>``, and an entity's ledger is the union of both, with the
-    corrections of files that were reloaded.
+    corrections of files that were reloaded. With ``buckets``, marts are stored in that many hash buckets, and
+    a refresh rewrites only those that hold a changed key.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base_ledgers: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, base_ledgers: dict[str, str] | None = None, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_ledgers = dict(base_ledgers or {})
-        self.store = TableStore(spark, f"{self.root}/tables")
+        tables = f"{self.root}/tables"
+        self.store = BucketStore(spark, tables, BUCKET_KEYS, buckets) if buckets else TableStore(spark, tables)
         self.appended_root = f"{self.root}/ledgers"
         self.quarantine_root = f"{self.root}/quarantine"
 
@@ -207,13 +211,12 @@ class Warehouse:
             try:
                 for name in names:
                     spec = ITEM_MARTS[name]
-                    current = self.mart(name)
                     rows = spec.model(batch)
                     if name in replace:
-                        merged = replace_children(current, rows, batch.select("item_id"), "item_id")
+                        parents = batch.select("item_id")
+                        self.store.merge(name, parents, lambda current: replace_children(current, rows, parents, "item_id"))
                     else:
-                        merged = upsert(current, rows, spec.keys)
-                    self.store.write(name, merged)
+                        self.store.merge(name, rows, lambda current: upsert(current, rows, spec.keys))
                     written[name] = 1
             finally:
                 batch.unpersist()
@@ -222,7 +225,8 @@ class Warehouse:
             if marks[f"ledger:{entity}"] <= marks[name]:
                 continue
             delta = ledgers[entity].where(F.col("loaded_at") > F.lit(marks[name]))
-            self.store.write(name, upsert(self.mart(name), model(stage(delta)), keys))
+            rows = model(stage(delta))
+            self.store.merge(name, rows, lambda current: upsert(current, rows, keys))
             written[name] = 1
         if AGGREGATE in only and written:
             self.rebuild_aggregate()
@@ -281,8 +285,10 @@ def replace_versions(store: TableStore, entity: str, versions: DataFrame, ids: D
         models = {name: (model(stage(versions)), keys[0]) for name, (of, stage, model, keys) in LOOKUP_MARTS.items() if of == entity}
     for name, (rows, key) in models.items():
         if store.exists(name):
-            rows = replace_keys(store.read(name), rows, ids.select(F.col("id").alias(key)), key)
-        store.write(name, rows)
+            gone = ids.select(F.col("id").alias(key))
+            store.merge(name, gone, lambda current: replace_keys(current, rows, gone, key))
+        else:
+            store.write(name, rows)
 
 
 def raise_on_failure(results: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each micro-batch is merged with the current table by taking the newest row per key over their
 union, so replayed and out-of-order batches change nothing. The table is a versioned store
-table rewritten per batch; readers always see a committed version.
+table rewritten per batch, in a ``BucketStore`` only where the batch has keys; readers always see a
+committed version.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ class LatestVersionSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         newest = latest_per_key(batch, self.keys, self.order)
         if self.store.exists(self.name):
-            current = self.store.read(self.name)
-            newest = latest_per_key(current.unionByName(newest.select(*current.columns)), self.keys, self.order)
-        self.store.write(self.name, newest)
+            both = lambda current: current.unionByName(newest.select(*current.columns))
+            self.store.merge(self.name, newest, lambda current: latest_per_key(both(current), self.keys, self.order))
+        else:
+            self.store.write(self.name, newest)
 
 
 def parquet_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
