@@ -107,6 +107,17 @@ def bucketed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.join(counts, "bucket", "left").fillna(0, ["n_rows", "n_changed"]).select("bucket", "n_rows", "n_changed", "rewritten")
 
 
+def quality_suite_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 27 data checks after a refresh, brought up to date from the buckets that it changed."""
+    ledgers = _ledgers(spark, data_dir)
+    wh = Warehouse(spark, scratch_dir(spark, "running-checks"), buckets=16)
+    newest = ledgers["item"].agg(F.max("loaded_at")).first()[0]
+    wh.full_build(ledgers_before(ledgers, newest))
+    wh.check()
+    wh.refresh(ledgers)
+    return wh.check()
+
+
 def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids whose incrementally refreshed dimension rows differ from a full rebuild."""
     incremental = dim_item_incremental(spark, data_dir)

@@ -92,17 +92,18 @@ class BucketStore(TableStore):
     def _bucket(self, name: str, of: int) -> Column:
         return F.pmod(F.xxhash64(F.col(self.keys[name]).cast("string")), F.lit(of)).cast("int")
 
-    def _read(self, name: str, folders: Iterable[str]) -> DataFrame:
-        columns = self.spark.read.parquet(f"{self.current_path(name)}/_columns").schema
-        return self.spark.read.schema(columns).parquet(*folders)
+    def rows_in(self, name: str, folders: Iterable[str]) -> DataFrame:
+        """Rows of some bucket folders, current or older ones."""
+        empty, folders = self.spark.read.parquet(f"{self.current_path(name)}/_columns"), list(folders)
+        return self.spark.read.schema(empty.schema).parquet(*folders) if folders else empty
 
     def read(self, name: str) -> DataFrame:
         folders = self.bucket_folders(name)
-        return self._read(name, folders.values()) if folders else super().read(name)
+        return self.rows_in(name, folders.values()) if folders else super().read(name)
 
     def _put(self, name: str, df: DataFrame, buckets: list[int], of: int) -> DataFrame:
         path = self._next_path(name)
-        self.spark.createDataFrame([], df.schema).write.parquet(f"{path}/_columns")
+        df.limit(0).write.parquet(f"{path}/_columns")
         for bucket in buckets:
             fs.make_dirs(self.spark, f"{path}/_buckets={of}/_bucket={bucket}")
         bucket = self._bucket(name, of)
@@ -123,4 +124,4 @@ class BucketStore(TableStore):
         buckets = [r[0] for r in touched.select(self._bucket(name, len(folders))).distinct().collect()]
         if not buckets:
             return self.read(name)
-        return self._put(name, change(self._read(name, [folders[b] for b in buckets])), buckets, len(folders))
+        return self._put(name, change(self.rows_in(name, [folders[b] for b in buckets])), buckets, len(folders))

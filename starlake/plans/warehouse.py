@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlake.operators.incremental import high_water_marks, replace_children, replace_keys, upsert
-from starlake.plans import checks, marts, repair, staging
+from starlake.plans import checks, marts, repair, running_checks, staging
 from starlake.plans.loading import delta_rows
 from starlake.plans.store import BucketStore, TableStore
 from starlake.sources.tables import ENTITIES, read_ledger
@@ -59,6 +59,7 @@ AGGREGATE_SOURCES = {"dim_category", "bridge_item_category", "fact_item_stats"}
 MART_NAMES = tuple(marts.Marts.NAMES)
 #: The column whose hash places a mart's rows where marts are stored in buckets.
 BUCKET_KEYS = {name: mart.keys[0] for name, mart in ITEM_MARTS.items()} | {name: keys[0] for name, (*_, keys) in LOOKUP_MARTS.items()}
+BUCKET_KEYS[running_checks.TALLIES] = "value"
 CORRECTIONS = "ledger_corrections"
 
 
@@ -234,7 +235,9 @@ class Warehouse:
         return written
 
     def check(self) -> DataFrame:
-        """The 27 data checks on the current marts."""
+        """The 27 data checks on the current marts; where they are in buckets, only changed buckets are read."""
+        if isinstance(self.store, BucketStore) and all(self.store.bucket_folders(name) for name in running_checks.TABLES):
+            return running_checks.running_suite(self.store)
         return checks.quality_suite(self.spark, self.marts())
 
     def update(self, lines: DataFrame, loaded_at: dt.datetime) -> DataFrame:

@@ -10,7 +10,9 @@ import pytest
 
 from starlake.jobs import incremental
 from starlake.operators.incremental import replace_keys, upsert
+from starlake.plans.checks import quality_suite
 from starlake.plans.marts import Marts
+from starlake.plans.running_checks import TALLIES
 from starlake.plans.store import BucketStore, TableStore
 from starlake.plans.warehouse import Warehouse
 from tests import golden
@@ -77,6 +79,28 @@ def test_a_refresh_in_buckets_equals_one_of_whole_tables(spark, tmp_path, replac
         assert Counter(split.mart(name).collect()) == Counter(whole.mart(name).collect()), name
 
 
+def test_checks_follow_the_changes_of_the_marts(spark, tmp_path):
+    ledgers = golden.ledgers(spark)
+    wh = Warehouse(spark, f"{tmp_path}/wh", buckets=4)
+    full = lambda: Counter(quality_suite(spark, wh.marts()).collect())
+    wh.full_build(ledgers)
+    assert Counter(wh.check().collect()) == full()
+    first = golden.item_doc(*golden.ITEMS[0])
+    wrong = {**first, "name": golden.ITEMS[1][1], "weight": None, "stats": [{**s, "base_stat": 999} for s in first["stats"]]}
+    states = []
+    for day, docs in enumerate([[wrong, {"name": "a"}, {"name": "a"}], [first]], 1):  # one load spoils item 1, the next mends it
+        rows = [(d.get("id"), json.dumps(d), f"item/{day}", dt.datetime(2024, 3, day)) for d in docs]
+        ledgers["item"] = ledgers["item"].unionByName(spark.createDataFrame(rows, ledgers["item"].schema))
+        wh.refresh(ledgers)
+        states.append(Counter(wh.check().collect()))
+        assert states[-1] == full()
+    assert states[0] != states[1]
+    wh.store.write("dim_trait", wh.mart("dim_trait").limit(0))  # all links to traits lose their parents
+    assert Counter(wh.check().collect()) == full()
+    wh.store.write(TALLIES, wh.store.read(TALLIES).limit(0))  # as after a check that never committed its state
+    assert Counter(wh.check().collect()) == full() == Counter(wh.check().collect())
+
+
 def test_a_load_rewrites_the_buckets_of_its_items(spark, data_root):
     rows = incremental.bucketed_upsert(spark, f"{data_root}/sf0.001").collect()
     assert len(rows) == 64 and any(r.rewritten for r in rows)
