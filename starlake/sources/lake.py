@@ -111,13 +111,6 @@ def file_summary(lines: DataFrame) -> DataFrame:
     ).select(entity_of().alias("entity"), "source_file", "n_lines", "has_malformed")
 
 
-def partition_dirs(root: str, entity: str, first: dt.date, last: dt.date) -> list[str]:
-    """Lake partition folders of one entity for each date from ``first`` to ``last``."""
-    days = (last - first).days + 1
-    dates = (first + dt.timedelta(days=i) for i in range(max(days, 0)))
-    return [f"{root.rstrip('/')}/{entity}/year={d:%Y}/month={d:%m}/day={d:%d}" for d in dates]
-
-
 def read_lake_files(spark: SparkSession, root: str, paths: Iterable[str] | None = None) -> DataFrame:
     """Lines of real lake files as ``(source_file, line_no, line)``.
 
@@ -130,11 +123,28 @@ def read_lake_files(spark: SparkSession, root: str, paths: Iterable[str] | None
     if not targets:
         return spark.createDataFrame([], LINES_SCHEMA)
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(targets)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(targets, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
+    return _numbered_lines(files, root)
+
+
+def read_lake_range(spark: SparkSession, root: str, entity: str, first: dt.date, last: dt.date) -> DataFrame:
+    """``read_lake_files`` of one entity's files dated ``first`` to ``last``.
+
+    The date folders are partition columns of the file source, so Spark prunes by them and opens no other file.
+    """
+    root = fs.qualified(spark, root).rstrip("/")
+    if not fs.exists(spark, f"{root}/{entity}"):
+        return spark.createDataFrame([], LINES_SCHEMA)
+    files = spark.read.schema("value string, year string, month string, day string").text(f"{root}/{entity}", wholetext=True)
+    day = F.make_date(*(F.col(c).try_cast("int") for c in ("year", "month", "day")))
+    return _numbered_lines(files.where(day.between(F.lit(first), F.lit(last))).select(F.col("_metadata.file_path").alias("path"), "value"), root)
+
+
+def _numbered_lines(files: DataFrame, root: str) -> DataFrame:
+    """Lines of whole files ``(path, value)`` under ``root``."""
     # File paths come back as URIs; keep the part below the lake root, decoded.
     relative = path_text(F.substring_index(F.col("path"), root.split(":", 1)[-1].rstrip("/") + "/", -1))
     lines = files.select(relative.alias("source_file"), F.posexplode(F.split("value", "\n")).alias("pos", "line"))
@@ -172,8 +182,8 @@ __all__ = [
     "file_summary",
     "in_date_range",
     "is_json_object",
-    "partition_dirs",
     "read_lake_files",
+    "read_lake_range",
     "run_date",
     "scan_lines",
     "scan_range",
