@@ -1,9 +1,9 @@
 """Removal of lines that many documents share, as one bitmap per document.
 
 Every long enough line becomes the hash of its normalised text, with its document and position. Rows are
-dealt by ranges of the hash and sorted by document and position behind it, so that a single pass over
-each range meets the document that keeps a line first and all others after it. What comes out is not
-text but bits: one per line to drop, packed by 64, for documents that lose lines only.
+dealt by ranges of the hash and sorted by document behind it, so that a single pass over each range
+meets the document that keeps a line first and all others after it. What comes out is not text but bits:
+one per line to drop, packed by 64, for documents that lose lines only.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def shared_lines(docs: DataFrame, *, least_chars: int = 40, least_docs: int = 5,
     from_hot = lines.join(F.broadcast(totals), "line").where((F.col("n_docs") >= least_docs) & ~F.col("row.id").eqNullSafe(F.col("last")))
 
     ranged = lines.join(F.broadcast(hot), "line", "left_anti").repartitionByRange("line")
-    group = Window.partitionBy("line").orderBy(F.col("row.id").desc_nulls_last(), "at")
+    group = Window.partitionBy("line").orderBy(F.col("row.id").desc_nulls_last())
     ranked = ranged.withColumn("place", F.dense_rank().over(group))
     ranked = ranked.withColumn("n_docs", F.max("place").over(Window.partitionBy("line")))
     dropped = ranked.where((F.col("place") > 1) & (F.col("n_docs") >= least_docs)).select("row", "at").union(from_hot.select("row", "at"))

@@ -41,6 +41,13 @@ def test_lines_equal_brute_force(spark):
     assert drop_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_copies_within_one_document_count_once(spark):
+    texts = [f"{LONG[0]}\nbetween\n{LONG[0]}", *[LONG[0]] * 3, *[f"{LONG[1]}\n{i}" for i in range(5)], "\n".join([LONG[2]] * 5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_dropped, r.kept) for r in drop_shared_lines(docs).collect()}
+    assert got == {i: (1, str(i - 4)) if 4 <= i < 8 else (0, t) for i, t in enumerate(texts)}
+
+
 def plain_runs(words):
     """Every run by its definition, comparing each word with the one a period before."""
     n, found = len(words), {}
