@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlake.llm import contamination, language, packing, repeats, similarity
-from starlake.llm.tables import saved, split_by_keys
+from starlake.llm.tables import saved
+from starlake.operators.keys import split_by_keys
 from starlake.sources.tables import read_table
 
 #: Bytes from which on a repeated passage is cut: about fifty short words.

@@ -21,8 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlake.llm.tables import saved, split_by_keys
+from starlake.llm.tables import saved
 from starlake.llm.words import mixed, powers, prefix_sums
+from starlake.operators.keys import split_by_keys
 
 #: Bytes of an anchor's gram.
 GRAM = 48

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlake.functions import utc_date
+from starlake.operators.keys import split_by_keys
 
 
 def tagged_ledgers(ledgers: dict[str, DataFrame]) -> DataFrame:
@@ -18,9 +19,16 @@ def tagged_ledgers(ledgers: dict[str, DataFrame]) -> DataFrame:
 
 
 def ledger_duplicates(ledgers: dict[str, DataFrame]) -> DataFrame:
-    """Documents loaded more than once per (entity, id, exact payload text); NULL ids group together."""
+    """Documents loaded more than once per (entity, id, exact payload text); NULL ids group together.
+
+    Most documents are loaded once. Hashes tell which may not be, and only the texts of those are shuffled
+    and compared.
+    """
     rows = tagged_ledgers(ledgers)
-    groups = rows.groupBy("entity", "id", "raw_payload").agg(
+    key = F.xxhash64("entity", "id", "raw_payload")
+    repeated = rows.groupBy(key.alias("key")).count().where(F.col("count") > 1).select("key")
+    doubtful, _ = split_by_keys(rows, key, repeated)
+    groups = doubtful.groupBy("entity", "id", "raw_payload").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("source_file").alias("n_files")
     )
     return groups.where(F.col("n_rows") > 1)
