@@ -127,7 +127,7 @@ def test_items_are_found_inside_long_documents(spark):
     items = [(i, prose(200 + i, n)) for i, n in enumerate([4, 5, 6, 9, 17, 40, 90])] + [(7, None), (8, "")]
     texts = [f"{prose(300 + i, 400 + 13 * i)} {t or ''} {prose(400 + i, 900)}" for i, t in items]
     found = contamination.contamination(table(spark, texts + ODD), spark.createDataFrame(items, "item_id long, text string"))
-    assert {(r.doc_id, r.item_id, r.containment) for r in found.collect()} == {(i, i, 1.0) for i in range(1, 7)}
+    assert {(r.doc_id, r.item_id, r.containment) for r in found.collect()} == {(i, i, 1.0) for i in range(7)}
 
 
 def tokenizer(name):
