@@ -62,9 +62,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What remains of each document, as a digest, without strings of 400 bytes that occur elsewhere."""
-    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=400)
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """What remains of each document, as a digest, without strings of 400 bytes that occur elsewhere.
+
+    ``n_repeated`` also counts the bytes of shorter passages, from about fifty short words on.
+    """
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=400, passage=250)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "n_repeated")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

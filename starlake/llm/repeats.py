@@ -9,12 +9,15 @@ kept for others to be compared with. The suffixes that remain, sorted, are a par
 array, whole for one gram. A stack scan over their common prefixes walks the tree of prefix
 intervals. Where two intervals join, the suffixes that also agree to the left of the anchor are next to
 each other in the order of what precedes them; these pairs give every occurrence its longest repeat.
+
+Shorter passages can be counted along the way: anchors are then taken from strings of their length, and
+the same suffixes are compared for both lengths.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -111,16 +114,27 @@ def longest_repeats(before: list[bytes], after: list[bytes], length: int) -> tup
     return left, right
 
 
-def _anchor_table(texts: DataFrame, length: int) -> DataFrame:
-    """(key, at, gram, around, left, right): every anchor, with hashes of what is around it.
+def joined(spans: Iterable[tuple[int, int]], size: int) -> list[tuple[int, int]]:
+    """The spans in order, none past ``size``, as one where they meet."""
+    runs: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            start, last = runs.pop()
+            end = max(end, last)
+        runs.append((start, min(end, size)))
+    return runs
+
+
+def _anchor_table(texts: DataFrame, length: int, passage: int) -> DataFrame:
+    """(key, at, gram, around, left, right): every anchor of ``passage`` bytes, with hashes of what is around it.
 
     ``around`` covers all that a string of ``length`` bytes can reach; ``left`` and ``right`` the gram with half
-    of a string's other bytes before or after it, null at the edge of a text.
+    of a passage's other bytes before or after it, null at the edge of a text.
     """
-    half = (length - GRAM) // 2
+    half = (passage - GRAM) // 2
 
     def hashes(text: bytes) -> list[tuple]:
-        at, grams = anchors(text, length)
+        at, grams = anchors(text, passage)
         if not len(at):
             return []
         sums, (_, down) = prefix_sums(np.frombuffer(text, np.uint8)), powers(len(text) + 1)
@@ -170,18 +184,25 @@ def _suffixes(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     return rows.select("key", "x.gram", "x.cut.*")
 
 
-def _repeats(suffixes: DataFrame, length: int) -> DataFrame:
-    """(key, start, end): the longest repeat around each suffix's anchor."""
+def _repeats(suffixes: DataFrame, length: int, passage: int) -> DataFrame:
+    """(key, start, end, cut): the longest repeats around each suffix's anchor; ``cut`` if of ``length`` bytes or more."""
 
-    def settle(group: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
+    def settle(group: list[tuple]) -> Iterator[tuple[int, int, int, int, bool]]:
         if len(group) > 1:
-            left, right = longest_repeats([g[3] for g in group], [g[4] for g in group], length)
-            for (a, b, start, before, _), l, r in zip(group, left, right):
-                if r:
-                    yield a, b, start + len(before) - l, start + len(before) + r
+            before, after = [g[3] for g in group], [g[4] for g in group]
+            found = longest_repeats(before, after, passage)
+            if passage < length:
+                yield from placed(group, *found, False)
+                found = longest_repeats(before, after, length) if any(l + r >= length for l, r in zip(*found)) else ([], [])
+            yield from placed(group, *found, True)
+
+    def placed(group: list[tuple], left: list[int], right: list[int], cut: bool) -> Iterator[tuple[int, int, int, int, bool]]:
+        for (a, b, start, before, _), l, r in zip(group, left, right):
+            if r:
+                yield a, b, start + len(before) - l, start + len(before) + r, cut
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["row", "text", "start", "end"]
+        columns = ["row", "text", "start", "end", "cut"]
         group: list[tuple] = []
         gram = None
         for batch in batches:
@@ -195,45 +216,46 @@ def _repeats(suffixes: DataFrame, length: int) -> DataFrame:
         yield pd.DataFrame(list(settle(group)), columns=columns)
 
     ordered = suffixes.select("gram", "key.*", "start", "before", "after").repartition("gram").sortWithinPartitions("gram", "after")
-    return ordered.mapInPandas(scan, "row long, text int, start int, end int").select(F.struct("row", "text").alias("key"), "start", "end")
+    return ordered.mapInPandas(scan, "row long, text int, start int, end int, cut boolean").select(F.struct("row", "text").alias("key"), "start", "end", "cut")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, *, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, *, passage: int | None = None, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """Cut from every text the bytes covered by a string of ``length`` bytes that also starts elsewhere.
 
     "Elsewhere" is any other place of any text, the same one included; strings are judged on the input,
     so every copy goes, the first too. Returns ``id_col``, n_bytes, n_removed, n_spans (the maximal runs
-    removed) and kept, the remaining bytes, which may be cut inside a character; with ``carry`` also
-    carried, a struct of these input columns. Null texts are empty. ``length`` must be over ``GRAM``.
+    removed), n_repeated and kept, the remaining bytes, which may be cut inside a character; with ``carry``
+    also carried, a struct of these input columns. n_repeated counts the bytes covered by strings of
+    ``passage`` bytes that start elsewhere too, removed or not; ``passage`` is at most ``length``, its
+    default. Null texts are empty. Both lengths must be over ``GRAM``.
     """
+    passage = length if passage is None else passage
     key = F.struct(F.xxhash64(id_col, text_col).alias("row"), F.hash(text_col).alias("text")).alias("key")
     texts = docs.select(F.col(id_col), key, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), *([F.struct(*carry).alias("carried")] if carry else []))
-    long_ones = texts.select("key", "text").where(F.octet_length("text") >= length)
-    repeated, wanted = _compared(_anchor_table(long_ones, length))
-    whole = repeated.select("key", F.greatest(F.col("at") - (length - GRAM), F.lit(0)).alias("start"), (F.col("at") + length).alias("end"))
-    found = whole.union(_repeats(_suffixes(long_ones, wanted, length), length))
-    spans = saved(found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
-
-    @F.pandas_udf("n_removed long, n_spans long, kept binary")
-    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    long_ones = texts.select("key", "text").where(F.octet_length("text") >= passage)
+    repeated, wanted = _compared(_anchor_table(long_ones, length, passage))
+    whole = repeated.select("key", F.greatest(F.col("at") - (length - GRAM), F.lit(0)).alias("start"), (F.col("at") + length).alias("end"), F.lit(True).alias("cut"))
+    found = whole.union(_repeats(_suffixes(long_ones, wanted, length), length, passage))
+    spans = saved(found.groupBy("key").agg(F.collect_set(F.struct("start", "end", "cut")).alias("spans")), "spans")
+
+    @F.pandas_udf("n_removed long, n_spans long, n_repeated long, kept binary")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series, cuts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, start, end in zip(texts, starts, ends):
+        for text, start, end, cut in zip(texts, starts, ends, cuts):
             if start is None:
-                rows.append((0, 0, text))
+                rows.append((0, 0, 0, text))
                 continue
-            kept, at, runs = [], -1, 0
-            for a, b in sorted(zip(start, end)):
-                if a > at:
-                    kept.append(text[max(at, 0) : a])
-                    runs += 1
-                at = max(at, b)
-            rest = b"".join([*kept, text[at:]])
-            rows.append((len(text) - len(rest), runs, rest))
-        return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
+            repeated = joined(zip(start, end), len(text))
+            # A text below ``length`` may repeat as a whole, but holds nothing to cut.
+            removed = joined(((a, b) for a, b, c in zip(start, end, cut) if c), len(text)) if len(text) >= length else []
+            edges = [0, *(edge for run in removed for edge in run), len(text)]
+            kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            rows.append((len(text) - len(kept), len(removed), sum(b - a for a, b in repeated), kept))
+        return pd.DataFrame(rows, columns=["n_removed", "n_spans", "n_repeated", "kept"])
 
     cut = cut.asNondeterministic()  # or a caller's filter on the result would compute it a second time
     more = ["carried"] if carry else []
     cut_ones, whole_ones = split_by_keys(texts, F.col("key.row"), spans.select("key.row"))
     with_spans = cut_ones.join(spans, "key", "left").unionByName(whole_ones, allowMissingColumns=True)
-    found = with_spans.select(id_col, *more, F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "spans.start", "spans.end").alias("_cut"))
+    found = with_spans.select(id_col, *more, F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "spans.start", "spans.end", "spans.cut").alias("_cut"))
     return found.select(id_col, "n_bytes", "_cut.*", *more)

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starlake.llm import contamination, hilbert, language, licenses, packing, quality, repeats, similarity, token_count, toxicity
+from starlake.llm import contamination, hilbert, jobs, language, licenses, packing, quality, repeats, similarity, token_count, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, score double"
 
@@ -63,6 +63,22 @@ def test_repeats_equal_brute_force(spark, docs, length):
         assert (row.n_bytes, row.n_removed, row.n_spans, hashlib.sha256(row.kept).digest()) == (len(text), int(covered.sum()), runs, hashlib.sha256(kept).digest())
 
 
+def test_shorter_passages_are_counted_and_stay(spark, docs, tmp_path):
+    passages = [prose(600 + i, 200)[:n] for i, n in enumerate([249, 250, 320, 399, 400, 700])]
+    texts = [f"{prose(610 + i, 30)} {p} {prose(630 + i, 9 * (i % 3))}" for i, p in enumerate(passages * 2)] + [passages[2], prose(650, 300)]
+    docs = docs.union(table(spark, texts + texts[:1]).withColumn("doc_id", F.col("doc_id") + 100))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    texts = {k: v.encode() for k, v in texts_of(docs).items()}
+    covered = {k: {} for k in texts}
+    for length in (250, 400):
+        seen = Counter(t[i : i + length] for t in texts.values() for i in range(len(t) - length + 1))
+        for k, t in texts.items():
+            covered[k][length] = len({j for i in range(len(t) - length + 1) if seen[t[i : i + length]] > 1 for j in range(i, i + length)})
+    rows = jobs.repeated_passages(spark, str(tmp_path)).collect()
+    assert {r.doc_id: {250: r.n_repeated, 400: r.n_removed} for r in rows} == covered
+    assert covered[102][250] >= 320 and covered[102][400] == 0
+
+
 def test_longest_repeats_equal_all_pairs():
     pick = random.Random(3)
     for _ in range(300):
